@@ -58,11 +58,39 @@ def upsert_ticks(spark: SparkSession, incoming: DataFrame, path: str, staging_ro
     merged = kept.select(*TICK_COLUMNS, DATE).unionByName(incoming)
     staged = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")
     merged.write.mode("overwrite").partitionBy(DATE).parquet(staged)
+    # Dates whose every row moved to another date are left with no rows.  A
+    # dynamic overwrite never clears a partition it writes nothing to, so
+    # those dates are overwritten with nothing, one static partition each
+    # (a short list: only dates the upsert touched).
+    emptied = touched.where(F.col(DATE).isNotNull()).join(
+        spark.read.parquet(staged).select(DATE).distinct(), DATE, "left_anti"
+    )
+    dates = [r[DATE] for r in emptied.collect()]
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        spark.read.parquet(staged).select(*TICK_COLUMNS, DATE).write.mode("overwrite").partitionBy(
-            DATE
-        ).parquet(path)
+        merged_back = spark.read.parquet(staged).select(*TICK_COLUMNS, DATE)
+        merged_back.write.mode("overwrite").partitionBy(DATE).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    if dates:
+        _clear_dates(spark, path, dates)
+
+
+def _clear_dates(spark: SparkSession, path: str, dates) -> None:
+    name = f"quotecast_ticks_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TICK.fields)
+    location = path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}, `{DATE}` date) USING parquet PARTITIONED BY (`{DATE}`) "
+        f"LOCATION '{location}'"
+    )
+    try:
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in TICK.fields)
+        for d in dates:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{DATE}` = DATE'{d.isoformat()}') "
+                f"SELECT {nothing} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
