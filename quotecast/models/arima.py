@@ -30,6 +30,17 @@ ORDER = 5
 MIN_POINTS = 2 * ORDER + 1
 
 
+def spread_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash the per-key rows over the cluster's task slots before a per-key solve.
+
+    The statistics table is tiny in bytes but each row costs a numerical
+    optimisation; without this, adaptive execution would coalesce it into one
+    task and the solves would run one after another.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(1, slots), *keys)
+
+
 # --------------------------------------------------------------------------
 # Spark side: sufficient statistics per series
 # --------------------------------------------------------------------------
@@ -291,7 +302,7 @@ def fit_arima(stats: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
                 rows.append({**base, **params, "sigma2": float(sigma2), "status": status, "forecast": fc.tolist()})
             yield pd.DataFrame(rows, columns=out_cols)
 
-    return stats.mapInPandas(fit_batches, schema)
+    return spread_by_key(stats, keys).mapInPandas(fit_batches, schema)
 
 
 def forecast_rows(fits: DataFrame, keys: Sequence[str], step_micros: int) -> DataFrame:

@@ -32,8 +32,9 @@ TICK_CHECKS = [
 def tick_table_checks(ticks: DataFrame) -> DataFrame:
     """``(check, failing_rows)``: one row per check in :data:`TICK_CHECKS`.
 
-    Ids are counted per id first (map-side combined), so the repeated-id check
-    costs one aggregation over ids rather than a self-join.
+    The per-row checks are one global aggregation; the repeated-id check
+    counts rows per id (map-side combined) rather than self-joining.  Both
+    sides reduce to one row before they are put together.
     """
     amount = F.col("amount")
     base = F.col("base_currency")
@@ -49,18 +50,18 @@ def tick_table_checks(ticks: DataFrame) -> DataFrame:
         "non_usd_target": target.isNotNull() & (target != F.lit("USD")),
         "null_timestamp": F.col(TIME).isNull(),
     }
-    per_id = ticks.groupBy("id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.sum(c.cast("long")).alias(name) for name, c in flags.items()],
-    )
-    totals = per_id.agg(
-        F.coalesce(
-            F.sum(F.when(F.col("id").isNotNull() & (F.col("_rows") > 1), F.col("_rows"))), F.lit(0)
-        ).alias("repeated_id"),
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in flags],
+    totals = ticks.agg(*[F.coalesce(F.sum(c.cast("long")), F.lit(0)).alias(name) for name, c in flags.items()])
+    stack = ", ".join(f"'{name}', CAST({name} AS BIGINT)" for name in flags)
+    per_row = totals.selectExpr(f"stack({len(flags)}, {stack}) AS (check, failing_rows)")
+    repeated = (
+        ticks.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("failing_rows"))
+        .select(F.lit("repeated_id").alias("check"), "failing_rows")
     )
-    stack = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in TICK_CHECKS)
-    return totals.selectExpr(f"stack({len(TICK_CHECKS)}, {stack}) AS (check, failing_rows)")
+    return per_row.unionByName(repeated)
 
 
 def unlisted_symbols(ticks: DataFrame, universe: DataFrame) -> DataFrame:

@@ -36,3 +36,17 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_folder(spark), "quotecast", f"{job}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Used where a costly intermediate (such as a joined pair panel) feeds
+    several branches of one plan: later stages scan the written columns
+    instead of re-running the joins, and a lost executor re-reads files rather
+    than recomputing the whole lineage.
+    """
+    spark = df.sparkSession
+    path = new_work_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

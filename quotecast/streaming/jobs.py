@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quotecast.functions.columns import MICROS_PER_HOUR, micros, utc_day
+from quotecast.functions.columns import MICROS_PER_DAY, micros, utc_day
 from quotecast.operators import envelopes
 from quotecast.operators.series import clean_prices
 from quotecast.sinks import changelog, tick_table
@@ -89,14 +89,18 @@ def start_latest_price(ticks: DataFrame, table: str, checkpoint: str, available_
 
 
 def start_hourly_mean(ticks: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keep clock-hour means of per-stamp means up to date, late rows included."""
+    """Keep clock-hour means of per-stamp means up to date, late rows included.
+
+    State is kept per symbol and UTC day (the stamps of that day), and each
+    micro-batch emits the hours it changed.
+    """
     rows = clean_prices(ticks).select(
         "base_currency",
-        (micros("timestamp") - F.pmod(micros("timestamp"), F.lit(MICROS_PER_HOUR))).alias("_hour_us"),
+        (micros("timestamp") - F.pmod(micros("timestamp"), F.lit(MICROS_PER_DAY))).alias("_day_us"),
         micros("timestamp").alias("_us"),
         "price",
     )
-    hours = rows.groupBy("base_currency", "_hour_us").applyInPandasWithState(
+    hours = rows.groupBy("base_currency", "_day_us").applyInPandasWithState(
         st.hourly_mean_state, st.HOURLY_OUTPUT, st.HOURLY_STATE, "update", GroupStateTimeout.NoTimeout
     )
     writer = hours.writeStream.outputMode("update").foreachBatch(changelog.upsert_writer(table))

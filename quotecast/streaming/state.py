@@ -16,6 +16,8 @@ from quotecast.operators.smoothing import ema_depth
 
 # ---- clock-hour mean of per-stamp means ------------------------------------
 
+HOUR_MICROS = 3_600_000_000
+
 HOURLY_STATE = T.StructType(
     [
         T.StructField("stamps", T.ArrayType(T.LongType())),
@@ -34,33 +36,50 @@ HOURLY_OUTPUT = T.StructType(
 )
 
 
+def _merge_stamps(stamps, sums, counts):
+    """Sum duplicate stamps: sorted unique stamps with their total sums and counts."""
+    uniq, inv = np.unique(stamps, return_inverse=True)
+    return (
+        uniq,
+        np.bincount(inv, weights=sums, minlength=len(uniq)),
+        np.bincount(inv, weights=counts, minlength=len(uniq)).astype(np.int64),
+    )
+
+
 def hourly_mean_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep per-stamp sums and counts of one (symbol, hour); emit the hour's mean of means.
+    """Per-stamp sums and counts of one (symbol, UTC day); emit the changed hours' means.
 
-    The state of an hour is bounded by its distinct stamps, and a late row
-    simply updates its stamp, whatever batch it arrives in.
+    An hour's price is the plain mean of its stamps' means.  The state of a
+    day is bounded by its distinct stamps, and a late row simply updates its
+    stamp, whatever micro-batch it arrives in.
     """
-    sums: dict[int, float] = {}
-    counts: dict[int, int] = {}
     if state.exists:
-        stamps, s, c = state.get
-        sums = dict(zip(stamps, s))
-        counts = dict(zip(stamps, c))
+        old_stamps, old_sums, old_counts = state.get
+        stamps = np.asarray(old_stamps, dtype=np.int64)
+        sums = np.asarray(old_sums, dtype=float)
+        counts = np.asarray(old_counts, dtype=np.int64)
+    else:
+        stamps = np.zeros(0, dtype=np.int64)
+        sums = np.zeros(0)
+        counts = np.zeros(0, dtype=np.int64)
+    touched = []
     for pdf in chunks:
-        grouped = pdf.groupby("_us")["price"].agg(["sum", "count"])
-        for us, row in grouped.iterrows():
-            sums[us] = sums.get(us, 0.0) + float(row["sum"])
-            counts[us] = counts.get(us, 0) + int(row["count"])
-    stamps = sorted(sums)
-    state.update(([int(u) for u in stamps], [sums[u] for u in stamps], [counts[u] for u in stamps]))
-    means = [sums[u] / counts[u] for u in stamps]
+        us = pdf["_us"].to_numpy(dtype=np.int64)
+        touched.append(np.unique(us - us % HOUR_MICROS))
+        stamps = np.concatenate([stamps, us])
+        sums = np.concatenate([sums, pdf["price"].to_numpy(dtype=float)])
+        counts = np.concatenate([counts, np.ones(len(us), dtype=np.int64)])
+        stamps, sums, counts = _merge_stamps(stamps, sums, counts)
+    state.update((stamps.tolist(), sums.tolist(), counts.tolist()))
+    hours = stamps - stamps % HOUR_MICROS
+    changed = np.unique(np.concatenate(touched)) if touched else np.zeros(0, dtype=np.int64)
+    keep = np.isin(hours, changed)
+    h_uniq, h_inv = np.unique(hours[keep], return_inverse=True)
+    means = sums[keep] / counts[keep]
+    price = np.bincount(h_inv, weights=means) / np.bincount(h_inv)
+    ticks = np.bincount(h_inv, weights=counts[keep]).astype(np.int64)
     yield pd.DataFrame(
-        {
-            "base_currency": [key[0]],
-            "_hour_us": [int(key[1])],
-            "price": [float(np.mean(means))],
-            "ticks": [int(sum(counts.values()))],
-        }
+        {"base_currency": key[0], "_hour_us": h_uniq, "price": price, "ticks": ticks}
     )
 
 
