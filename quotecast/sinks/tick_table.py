@@ -32,9 +32,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read_ticks(spark: SparkSession, path: str) -> DataFrame:
-    """The tick table's five columns (the date partition column dropped)."""
-    return spark.read.parquet(path).select(*TICK_COLUMNS)
+def read_ticks(spark: SparkSession, path: str | None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """The tick table's five columns (the date partition column dropped).
+
+    ``fmt`` and ``options`` select another store, e.g. a connector table
+    named by its options, with ``path`` None.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    return (reader.load(path) if path else reader.load()).select(*TICK_COLUMNS)
 
 
 def write_ticks(ticks: DataFrame, path: str, mode: str = "append") -> None:

@@ -28,14 +28,19 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def live_ticks(records: DataFrame) -> DataFrame:
+def live_ticks(records: DataFrame, id_source: str = "random", time_source: str = "processing") -> DataFrame:
     """Decode a stream of topic records into tick rows, one per message.
 
-    Rows repeated in full (same topic, partition and offset) count once; ids
-    are random UUIDs and the time is the micro-batch's ingest time.
+    Rows repeated in full (same topic, partition and offset) count once.
+    ``id_source="random"`` gives each message a new UUID; ``"position"`` derives
+    it from (topic, partition, offset), so two sinks or a replay agree.
+    ``time_source="processing"`` stamps the micro-batch's ingest time;
+    ``"message"`` keeps the message's own timestamp.
     """
     decoded = envelopes.decode_messages(records.dropDuplicates(envelopes.MESSAGE_KEY))
-    return envelopes.messages_to_ticks(decoded, F.expr("uuid()"), F.current_timestamp())
+    ids = {"random": F.expr("uuid()"), "position": envelopes.replay_ids()}[id_source]
+    times = {"processing": F.current_timestamp(), "message": F.col("timestamp")}[time_source]
+    return envelopes.messages_to_ticks(decoded, ids, times)
 
 
 def start_ingest(
@@ -44,9 +49,18 @@ def start_ingest(
     checkpoint: str,
     console: bool = True,
     available_now: bool = False,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    id_source: str = "random",
+    time_source: str = "processing",
 ) -> list[StreamingQuery]:
-    """Append decoded ticks to the date-partitioned tick table; optionally echo to the console."""
-    rows = live_ticks(records)
+    """Append decoded ticks to the tick table; optionally echo each micro-batch to the console.
+
+    File formats are partitioned by UTC date; any other ``fmt`` (a connector
+    such as a wide-column store) receives the five tick columns and
+    ``options`` as given.
+    """
+    rows = live_ticks(records, id_source, time_source)
     queries = []
     if console:
         rows.printSchema()
@@ -55,15 +69,13 @@ def start_ingest(
             .option("checkpointLocation", os.path.join(checkpoint, "console"))
             .start()
         )
-    out = tick_table.with_date(rows)
-    queries.append(
-        _trigger(
-            out.writeStream.outputMode("append").format("parquet").partitionBy(tick_table.DATE),
-            available_now,
-        )
-        .option("checkpointLocation", os.path.join(checkpoint, "table"))
-        .start(table)
-    )
+    if fmt in ("parquet", "orc", "csv", "json"):
+        writer = tick_table.with_date(rows).writeStream.format(fmt).partitionBy(tick_table.DATE)
+    else:
+        writer = rows.writeStream.format(fmt)
+    writer = _trigger(writer.outputMode("append").options(**(options or {})), available_now)
+    writer = writer.option("checkpointLocation", os.path.join(checkpoint, "table"))
+    queries.append(writer.start(table) if table else writer.start())
     return queries
 
 

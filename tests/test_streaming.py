@@ -132,3 +132,25 @@ def test_ingest_and_archive_resume_without_loss_or_repeats(spark, scratch):
     arch = spark.read.parquet(archive).collect()
     assert sorted(r.offset for r in arch) == list(range(len(values)))
     assert {r.offset: r.value for r in arch}[2] is None
+
+
+def test_position_ids_agree_across_sinks_and_replay(spark, scratch):
+    values = ['{"data": {"amount": "%d.5", "base": "KRN", "currency": "USD"}}' % i for i in range(8)]
+    rows = [(None, v.encode(), "quotes", 1, 100 + i, T0 + dt.timedelta(minutes=i), 0) for i, v in enumerate(values)]
+    src = os.path.join(scratch, "topic")
+    write_in_files(spark, rows, src, 2, TOPIC_RECORD)
+    got = []
+    for sink in ("a", "b"):
+        recs = topic_stream(spark, stream_folder(src), max_files_per_trigger=1)
+        table = os.path.join(scratch, sink)
+        for q in jobs.start_ingest(
+            recs, table, os.path.join(scratch, f"cp-{sink}"), console=False, available_now=True,
+            id_source="position", time_source="message",
+        ):
+            q.awaitTermination()
+        got.append(sorted((r.id, r.timestamp, r.amount) for r in tick_table.read_ticks(spark, table).collect()))
+    assert got[0] == got[1]
+    from quotecast.operators import envelopes
+
+    replay = spark.createDataFrame(rows, TOPIC_RECORD).select(envelopes.replay_ids().alias("id"), "timestamp")
+    assert sorted((r.id, r.timestamp) for r in replay.collect()) == [(i, t) for i, t, _ in got[0]]
