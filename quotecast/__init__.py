@@ -5,5 +5,3 @@ symbols (or symbol pairs) at once.  Jobs in :mod:`quotecast.plans` compose the
 operators over a folder of Parquet tables; :mod:`quotecast.streaming` holds the
 Structured Streaming jobs.
 """
-
-__all__ = ["schemas"]

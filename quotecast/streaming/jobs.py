@@ -2,8 +2,9 @@
 
 Every job takes its source and output folders and a checkpoint folder, so a
 restart resumes exactly where the last committed micro-batch ended.  The
-``*_job`` functions of ``(spark, folder)`` run a job over a folder of tables
-with ``availableNow`` and return the resulting table read back.
+``start_*`` functions start a query on any stream; the functions of
+``(spark, folder)`` at the end run one over a folder of tables with
+``availableNow`` and return the resulting table read back.
 """
 
 from __future__ import annotations

@@ -99,7 +99,10 @@ def test_var_matches_least_squares(spark):
     a = (np.array(AAA) - 100) / 40
     b = (np.array(BBB) - 49) / 21
     z = np.column_stack([a, b])
-    x = np.array([np.concatenate([[1.0], z[t - 1 : t - 6 : -1, 0] if t > 5 else z[t - 1 :: -1, 0], z[t - 1 : t - 6 : -1, 1] if t > 5 else z[t - 1 :: -1, 1]]) for t in range(5, 20)])
+    # Regressors of row t: 1, then a[t-1..t-5], then b[t-1..t-5].
+    x = np.array(
+        [np.concatenate([[1.0], [z[t - k, 0] for k in range(1, 6)], [z[t - k, 1] for k in range(1, 6)]]) for t in range(5, 20)]
+    )
     y = z[5:]
     coef = np.linalg.lstsq(x, y, rcond=None)[0].T
     assert np.allclose(np.array(fit.coef), coef, atol=1e-9)
