@@ -67,12 +67,18 @@ def type_snapshot(text_rows: DataFrame) -> DataFrame:
 def latest_usable_per_id(typed: DataFrame) -> DataFrame:
     """One usable snapshot row per id: the one with the latest timestamp.
 
+    Remaining ties go to the larger amount, then symbol, then quote currency,
+    so reruns pick the same row.
+
     Rows of one id are few, so the window per id stays small even when the
     snapshot is large.
     """
     usable = typed.where(F.col("reject_reason").isNull())
     w = Window.partitionBy("id").orderBy(
-        F.col("timestamp").desc(), F.col("amount").desc(), F.col("base_currency").desc()
+        F.col("timestamp").desc(),
+        F.col("amount").desc(),
+        F.col("base_currency").desc(),
+        F.col("target_currency").desc_nulls_last(),
     )
     return usable.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
         "id",
