@@ -20,7 +20,7 @@ def at(h, m=0):
 
 
 # One irregular series with a tie, a gap and a tick after the last grid point.
-FX2 = [
+IRREGULAR = [
     ("0", at(0, 10), 10.0),
     ("1", at(0, 10), 14.0),
     ("2", at(0, 50), 18.0),
@@ -32,25 +32,25 @@ FX2 = [
 
 
 @pytest.fixture()
-def fx2(spark):
+def irregular(spark):
     return spark.createDataFrame(
-        [(i, "AAA", t, p) for i, t, p in FX2], "id string, base_currency string, timestamp timestamp, price double"
+        [(i, "AAA", t, p) for i, t, p in IRREGULAR], "id string, base_currency string, timestamp timestamp, price double"
     )
 
 
-def test_collapse_stamps(fx2):
-    rows = {r.timestamp: (r.price, r.ticks) for r in series.collapse_stamps(fx2).collect()}
+def test_collapse_stamps(irregular):
+    rows = {r.timestamp: (r.price, r.ticks) for r in series.collapse_stamps(irregular).collect()}
     assert rows[at(0, 10)] == (12.0, 2)
     assert len(rows) == 6
 
 
-def test_asof_hourly_grid(fx2):
-    got = [(r.timestamp, r.price) for r in resample.asof_grid(fx2, MICROS_PER_HOUR).orderBy("timestamp").collect()]
+def test_asof_hourly_grid(irregular):
+    got = [(r.timestamp, r.price) for r in resample.asof_grid(irregular, MICROS_PER_HOUR).orderBy("timestamp").collect()]
     assert got == [(at(0, 10), 12.0), (at(1, 10), 20.0), (at(2, 10), 26.0), (at(3, 10), 26.0), (at(4, 10), 30.0)]
 
 
-def test_hourly_means_filled(fx2):
-    bars = resample.hourly_mean_bars(fx2)
+def test_hourly_means_filled(irregular):
+    bars = resample.hourly_mean_bars(irregular)
     got = [(r.hour, r.price, r.filled) for r in resample.fill_hourly_bars(bars).orderBy("hour").collect()]
     assert got == [
         (at(0), 15.0, False),
@@ -61,8 +61,8 @@ def test_hourly_means_filled(fx2):
     ]
 
 
-def test_moving_averages(fx2):
-    out = smoothing.moving_averages(fx2).orderBy("id").collect()
+def test_moving_averages(irregular):
+    out = smoothing.moving_averages(irregular).orderBy("id").collect()
     sma = [r.sma for r in out]
     ema = [r.ema for r in out]
     assert sma[:4] == [None] * 4
