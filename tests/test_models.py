@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
 import pytest
@@ -167,3 +168,29 @@ def test_lstm_training_beats_persistence_bound(spark):
     row = models.where(F.col("base_currency") == "AAA").collect()[0].asDict()
     fc = lstm.recursive_forecast(values[-10:], row, 1)[0]
     assert abs(fc - values[-1]) < 0.05 * values[-1]
+
+
+def test_var_holdout_backtest_fits_only_kept_hours(spark, scratch):
+    from quotecast.plans import pair_jobs
+
+    extra_a = [150.0, 151.0, 149.0, 155.0, 160.0]
+    extra_b = [20.0, 90.0, 70.0, 71.0, 72.0]
+    rows = []
+    for key, vals in {"AAA": AAA + extra_a, "BBB": BBB + extra_b}.items():
+        for i, v in enumerate(vals):
+            rows.append((f"{key}{i:03d}", float(v), key, "USD", T0 + dt.timedelta(hours=i, minutes=5)))
+    ticks = spark.createDataFrame(
+        rows, "id string, amount float, base_currency string, target_currency string, timestamp timestamp"
+    )
+    ticks.write.parquet(os.path.join(scratch, "price_ticks.parquet"))
+    requests = spark.createDataFrame(
+        [(1, T0, "VAR", "AAA", "BBB", 5), (2, T0, "VAR", "AAA", "AAA", 5), (3, T0, "ARIMA", "AAA", None, 5)],
+        "request_id long, requested_at timestamp, model string, symbol string, symbol_b string, steps int",
+    )
+    requests.write.parquet(os.path.join(scratch, "forecast_requests.parquet"))
+    out = pair_jobs.var_holdout_backtest(spark, scratch).orderBy("step").collect()
+    assert [r.step for r in out] == [1, 2, 3, 4, 5]
+    assert [r.forecast_a for r in out[:3]] == pytest.approx([0.904925, 1.091752, 1.163322], abs=1e-6)
+    assert [r.forecast_b for r in out[:3]] == pytest.approx([1.146074, 1.070750, 1.125836], abs=1e-6)
+    assert out[0].actual_a == pytest.approx((150 - 100) / 40)
+    assert out[0].abs_error_b == pytest.approx(abs(out[0].forecast_b - (20 - 49) / 21))
