@@ -237,6 +237,59 @@ def fit_ar_exact(gram: np.ndarray, head: np.ndarray, n: int, p: int = ORDER):
     return phi, q / n
 
 
+def root_modulus(phi: np.ndarray) -> float:
+    """Largest modulus of the roots of z^p - phi1 z^(p-1) - ... - phip; below 1 means stationary."""
+    if not np.any(phi):
+        return 0.0
+    return float(np.max(np.abs(np.roots(np.concatenate([[1.0], -np.asarray(phi, dtype=float)])))))
+
+
+def residual_diagnostics(
+    grid: DataFrame, fits: DataFrame, keys: Sequence[str], index: str = "_i", lags: int = 10, p: int = ORDER
+) -> DataFrame:
+    """Per key: residual mean and spread, lag-1 autocorrelation and the Ljung-Box Q over ``lags`` lags.
+
+    Residuals are ``e[t] = d[t] - sum_i phi_i d[t-i]`` for every difference
+    with ``p`` predecessors, computed by joining the fitted coefficients (one
+    row per key) back to the key's grid; the windows run over the grid, whose
+    size is bounded by the time range.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(index)
+    d = F.col("price") - F.lag("price").over(w)
+    diffs = grid.select(*keys, index, "price").withColumn("_d", d)
+    coef = fits.where(F.col("status") == "ok").select(*keys, *[F.col(f"phi{k}") for k in range(1, p + 1)])
+    with_coef = diffs.join(coef, keys)
+    resid = F.col("_d")
+    for k in range(1, p + 1):
+        resid = resid - F.col(f"phi{k}") * F.lag("_d", k).over(w)
+    res = with_coef.select(*keys, index, resid.alias("_e")).where(F.col("_e").isNotNull())
+    mean = F.avg("_e").over(Window.partitionBy(*keys))
+    centred = res.withColumn("_c", F.col("_e") - mean)
+    w2 = Window.partitionBy(*keys).orderBy(index)
+    lagged = centred
+    for k in range(1, lags + 1):
+        lagged = lagged.withColumn(f"_c{k}", F.lag("_c", k).over(w2))
+    agg = lagged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("residuals"),
+        F.avg("_e").alias("residual_mean"),
+        F.stddev_pop("_e").alias("residual_sd"),
+        F.sum(F.col("_c") * F.col("_c")).alias("_ss"),
+        *[F.sum(F.col("_c") * F.col(f"_c{k}")).alias(f"_s{k}") for k in range(1, lags + 1)],
+    )
+    n = F.col("residuals").cast("double")
+    acf = [F.col(f"_s{k}") / F.col("_ss") for k in range(1, lags + 1)]
+    q = sum(acf[k - 1] * acf[k - 1] / (n - F.lit(k)) for k in range(1, lags + 1))
+    return agg.select(
+        *keys,
+        "residuals",
+        "residual_mean",
+        "residual_sd",
+        F.when(F.col("_ss") > 0, acf[0]).alias("acf1"),
+        F.when((F.col("_ss") > 0) & (n > lags), n * (n + F.lit(2)) * q).alias("ljung_box_q"),
+    )
+
+
 def forecast_differences(phi: np.ndarray, tail: np.ndarray, last: float, steps: int) -> np.ndarray:
     """Levels ``y[n+1..n+steps]`` from the last differences (oldest first) and level."""
     p = len(phi)
@@ -257,6 +310,7 @@ FIT_FIELDS = [
     T.StructField("last_price", T.DoubleType()),
     *[T.StructField(f"phi{k}", T.DoubleType()) for k in range(1, ORDER + 1)],
     T.StructField("sigma2", T.DoubleType()),
+    T.StructField("max_root_modulus", T.DoubleType()),
     T.StructField("status", T.StringType()),
     T.StructField("forecast", T.ArrayType(T.DoubleType())),
 ]
@@ -288,7 +342,9 @@ def fit_arima(stats: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
                 )
                 params = {f"phi{k}": None for k in range(1, ORDER + 1)}
                 if n_points < MIN_POINTS:
-                    rows.append({**base, **params, "sigma2": None, "status": "too_short", "forecast": None})
+                    rows.append(
+                        {**base, **params, "sigma2": None, "max_root_modulus": None, "status": "too_short", "forecast": None}
+                    )
                     continue
                 gram = np.array(rec["gram"], dtype=float)
                 head = np.array(rec["head"], dtype=float)
@@ -299,7 +355,16 @@ def fit_arima(stats: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
                     (phi, sigma2), status = fitted, "ok"
                 fc = forecast_differences(phi, np.array(rec["tail"], dtype=float)[::-1], rec["last_price"], steps)
                 params = {f"phi{k}": float(phi[k - 1]) for k in range(1, ORDER + 1)}
-                rows.append({**base, **params, "sigma2": float(sigma2), "status": status, "forecast": fc.tolist()})
+                rows.append(
+                    {
+                        **base,
+                        **params,
+                        "sigma2": float(sigma2),
+                        "max_root_modulus": root_modulus(phi),
+                        "status": status,
+                        "forecast": fc.tolist(),
+                    }
+                )
             yield pd.DataFrame(rows, columns=out_cols)
 
     return spread_by_key(stats, keys).mapInPandas(fit_batches, schema)

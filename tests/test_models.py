@@ -194,3 +194,25 @@ def test_var_holdout_backtest_fits_only_kept_hours(spark, scratch):
     assert [r.forecast_b for r in out[:3]] == pytest.approx([1.146074, 1.070750, 1.125836], abs=1e-6)
     assert out[0].actual_a == pytest.approx((150 - 100) / 40)
     assert out[0].abs_error_b == pytest.approx(abs(out[0].forecast_b - (20 - 49) / 21))
+
+
+def test_residual_diagnostics_match_numpy(spark):
+    y = random_walk(150, 4)
+    grid = resample.asof_grid(hourly(spark, {"AAA": y}), MICROS_PER_HOUR, index="_i")
+    stats = arima.difference_stats(grid, ["base_currency"])
+    fits = arima.fit_arima(stats, ["base_currency"], 0)
+    row = arima.residual_diagnostics(grid, fits, ["base_currency"], lags=10).collect()[0]
+    fit = fits.collect()[0]
+    phi = np.array([fit[f"phi{k}"] for k in range(1, 6)])
+    d = np.diff(y)
+    e = np.array([d[t] - phi @ d[t - 5 : t][::-1] for t in range(5, len(d))])
+    c = e - e.mean()
+    acf = [np.sum(c[k:] * c[:-k]) / np.sum(c * c) for k in range(1, 11)]
+    n = len(e)
+    q = n * (n + 2) * sum(a * a / (n - k) for k, a in enumerate(acf, start=1))
+    assert row.residuals == n
+    assert row.residual_mean == pytest.approx(e.mean(), abs=1e-12)
+    assert row.acf1 == pytest.approx(acf[0], rel=1e-9)
+    assert row.ljung_box_q == pytest.approx(q, rel=1e-9)
+    assert fit.max_root_modulus == pytest.approx(np.max(np.abs(np.roots(np.r_[1.0, -phi]))), rel=1e-12)
+    assert fit.max_root_modulus < 1.0
