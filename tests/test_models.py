@@ -216,3 +216,56 @@ def test_residual_diagnostics_match_numpy(spark):
     assert row.ljung_box_q == pytest.approx(q, rel=1e-9)
     assert fit.max_root_modulus == pytest.approx(np.max(np.abs(np.roots(np.r_[1.0, -phi]))), rel=1e-12)
     assert fit.max_root_modulus < 1.0
+
+
+def test_dispatch_serves_or_explains_every_request(spark, scratch):
+    from quotecast.plans import model_jobs
+
+    rows = []
+    for key, vals in {"AAA": AAA, "BBB": BBB}.items():
+        for i, v in enumerate(vals):
+            rows.append((f"{key}{i:03d}", float(v), key, "USD", T0 + dt.timedelta(hours=i)))
+    spark.createDataFrame(
+        rows, "id string, amount float, base_currency string, target_currency string, timestamp timestamp"
+    ).write.parquet(os.path.join(scratch, "price_ticks.parquet"))
+    spark.createDataFrame(
+        [("AAA", 100.0, 140.0, 10, 1, [0.5, 0.4, 0.9, 0.7], [[0.1, 0.2, 0.3, 0.4]], [0.0, 1.0, 0.0, 0.0], [1.2], 0.1, T0)],
+        "base_currency string, data_min double, data_max double, seq_length int, units int, kernel array<double>, "
+        "recurrent_kernel array<array<double>>, bias array<double>, dense_kernel array<double>, dense_bias double, "
+        "trained_at timestamp",
+    ).write.parquet(os.path.join(scratch, "saved_models.parquet"))
+    # Requests made up for the test, one per outcome.
+    requests = [
+        (1, "ARIMA", "AAA", None, 3),
+        (2, " lstm ", "AAA", None, None),
+        (3, "VAR", "AAA", "BBB", 2),
+        (4, "Prophet", "AAA", None, 5),
+        (5, None, "AAA", None, 5),
+        (6, "ARIMA", "AAA", None, 30),
+        (7, "VAR", "AAA", "AAA", 5),
+        (8, "ARIMA", "ZZZ", None, 5),
+        (9, "Moving Averages", "BBB", None, 0),
+    ]
+    spark.createDataFrame(
+        [(r, T0, m, s, b, n) for r, m, s, b, n in requests],
+        "request_id long, requested_at timestamp, model string, symbol string, symbol_b string, steps int",
+    ).write.parquet(os.path.join(scratch, "forecast_requests.parquet"))
+    out = model_jobs.forecast_dispatch(spark, scratch).collect()
+    by_request = {}
+    for r in out:
+        by_request.setdefault(r.request_id, []).append(r)
+    status = {k: {r.status for r in v} for k, v in by_request.items()}
+    assert status == {
+        1: {"ok"}, 2: {"ok"}, 3: {"ok"}, 4: {"unknown_model"}, 5: {"no_model"},
+        6: {"bad_horizon"}, 7: {"same_symbol"}, 8: {"no_data"}, 9: {"bad_horizon"},
+    }
+    assert sorted(r.step for r in by_request[1]) == [1, 2, 3]
+    assert sorted(r.step for r in by_request[2]) == [1, 2, 3, 4, 5]
+    assert by_request[2][0].model == "LSTM"
+    assert [r.forecast for r in sorted(by_request[2], key=lambda r: r.step)][:3] == pytest.approx(
+        [137.409368, 137.321674, 137.449770], abs=1e-6
+    )
+    var_rows = sorted(by_request[3], key=lambda r: r.step)
+    assert [r.step for r in var_rows] == [1, 2]
+    assert [r.forecast for r in var_rows] == pytest.approx([0.904925, 1.091752], abs=1e-6)
+    assert [r.forecast_b for r in var_rows] == pytest.approx([1.146074, 1.070750], abs=1e-6)
