@@ -18,19 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, else one in the warehouse.
 
     Jobs that cut lineage or keep tables between micro-batches write there, so
-    that every executor (and a restarted driver) sees the same files.
+    that every executor (and a restarted driver) sees the same files.  The
+    warehouse is storage that the whole cluster shares, too.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
-        )
-    return folder
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return folder or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
 
 
 def new_work_folder(spark: SparkSession, job: str) -> str:
