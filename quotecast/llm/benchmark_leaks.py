@@ -16,21 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.llm.wordhash import pieces
+from quotecast.llm.wordhash import FOLD, pieces
 from quotecast.sources.tables import read_table
 
 WINDOW = 10
 # Benchmark words that one search holds in memory (about 1 GB in each Python worker).
 WORDS_PER_SEARCH = 2_000_000
 
-# ASCII letters are lower-cased; every other ASCII byte but digits separates words.
-_FOLD = bytes(
-    b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
-)
-
 
 def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_FOLD).split()
+    return text.translate(FOLD).split()
 
 
 class WindowSearch:

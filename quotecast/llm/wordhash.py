@@ -24,6 +24,10 @@ _SHINGLE_CODES = _rng.integers(1, 2**64, SHINGLE_WORDS, dtype=np.uint64) | np.ui
 _SEPARATOR = re.compile(rb"[\x20\x09-\x0d]")
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# ASCII letters are lower-cased; every other ASCII byte but digits becomes a space.
+FOLD = bytes(
+    b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
+)
 _powers: dict[str, np.ndarray] = {}
 
 
