@@ -17,6 +17,13 @@ def id_list(ids: DataFrame, name: str = "ids") -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def sample_ids(ids: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` ids in the order of a hash of them, for broadcast."""
+    name = ids.columns[0]
+    picked = ids.where(F.col(name).isNotNull()).distinct().orderBy(F.xxhash64(name), name).limit(most)
+    return F.broadcast(materialize(picked, "sample"))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``dropped``; its columns and null ids stay."""
     return docs.join(id_list(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.llm.tables import held_out, training_texts
+from quotecast.llm.tables import held_out, sample_ids, training_texts
 from quotecast.llm.wordhash import FOLD, word_hashes
 from quotecast.sources.tables import materialize, read_table
 
@@ -153,7 +153,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> tu
     known = telling_words(labelled, categories)
     # The word list is at most MOST_WORDS long.
     few = F.array_intersect("words", F.lit(known.view(np.int64).tolist()) if len(known) else F.array().cast("array<bigint>"))
-    sample = labelled.select("doc_id", *categories, few.alias("words")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES).collect()
+    examples = labelled.join(sample_ids(labelled.select("doc_id"), MOST_EXAMPLES), "doc_id", "left_semi")
+    sample = sorted(examples.select("doc_id", *categories, few.alias("words")).collect())
     rows = np.repeat(np.arange(len(sample)), [len(r["words"]) for r in sample])
     found = np.array([w for r in sample for w in r["words"]], dtype=np.int64).view(np.uint64)
     label = np.array([[-1 if r[c] is None else r[c] for c in categories] for r in sample]).reshape(-1, len(categories))

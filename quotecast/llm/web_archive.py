@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm.tables import BROADCAST_IDS
+from quotecast.llm.tables import BROADCAST_IDS, sample_ids
 from quotecast.sources.tables import materialize, new_work_folder, read_table
 
 DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
@@ -201,9 +201,10 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0, date: s
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.expr("coalesce(cast(page_id as long), raise_error('a page has no page_id'))").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
-    sample = rows.select("page_id", "payload").where(F.octet_length("payload").between(1, SAMPLE_BYTES)).select(
-        F.xxhash64("page_id").alias("order"), "payload").orderBy("order", "payload").limit(SAMPLE_PAGES)
-    dictionary = spark.sparkContext.broadcast(train_dictionary([bytes(r["payload"]) for r in sample.collect()]))
+    short = rows.where(F.octet_length("payload").between(1, SAMPLE_BYTES)).select("page_id", "payload")
+    sample = short.join(sample_ids(short.select("page_id"), SAMPLE_PAGES), "page_id", "left_semi")
+    payloads = sorted(bytes(r["payload"]) for r in sample.collect())
+    dictionary = spark.sparkContext.broadcast(train_dictionary(payloads))
 
     digests = materialize(rows.where(F.octet_length("payload") >= revisit_from).select("page_id", F.sha2("payload", 256).alias("digest")), "digests")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
