@@ -29,25 +29,19 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def distinct_stream_messages(records: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def distinct_stream_messages(records: DataFrame) -> DataFrame:
     """Drop repeated (topic, partition, offset) rows from a stream of topic records.
 
-    By default every position seen stays in the state store, so a copy is
-    dropped however late it arrives.  With ``dedupe_within`` (e.g. ``"6 hours"``)
-    positions are forgotten once the message timestamps have moved on by that
-    much, which bounds the state; copies must then arrive within that delay,
-    and rows older than the watermark are dropped by Spark.
+    Every position seen stays in the state store, so a copy is dropped however
+    late it arrives.
     """
-    if dedupe_within is None:
-        return records.dropDuplicates(envelopes.MESSAGE_KEY)
-    return records.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(envelopes.MESSAGE_KEY)
+    return records.dropDuplicates(envelopes.MESSAGE_KEY)
 
 
 def live_ticks(
     records: DataFrame,
     id_source: str = "random",
     time_source: str = "processing",
-    dedupe_within: str | None = None,
 ) -> DataFrame:
     """Decode a stream of topic records into tick rows, one per message.
 
@@ -58,7 +52,7 @@ def live_ticks(
     ``time_source="processing"`` stamps the micro-batch's ingest time;
     ``"message"`` keeps the message's own timestamp.
     """
-    decoded = envelopes.decode_messages(distinct_stream_messages(records, dedupe_within))
+    decoded = envelopes.decode_messages(distinct_stream_messages(records))
     ids = {"random": F.expr("uuid()"), "position": envelopes.replay_ids()}[id_source]
     times = {"processing": F.current_timestamp(), "message": F.col("timestamp")}[time_source]
     return envelopes.messages_to_ticks(decoded, ids, times)
@@ -74,7 +68,6 @@ def start_ingest(
     options: dict | None = None,
     id_source: str = "random",
     time_source: str = "processing",
-    dedupe_within: str | None = None,
 ) -> list[StreamingQuery]:
     """Append decoded ticks to the tick table; optionally echo each micro-batch to the console.
 
@@ -82,7 +75,7 @@ def start_ingest(
     such as a wide-column store) receives the five tick columns and
     ``options`` as given.
     """
-    rows = live_ticks(records, id_source, time_source, dedupe_within)
+    rows = live_ticks(records, id_source, time_source)
     queries = []
     if console:
         rows.printSchema()
@@ -106,10 +99,9 @@ def start_archive(
     archive: str,
     checkpoint: str,
     available_now: bool = False,
-    dedupe_within: str | None = None,
 ) -> StreamingQuery:
     """Store every distinct raw message, byte for byte, partitioned by UTC day."""
-    rows = distinct_stream_messages(records, dedupe_within).select(
+    rows = distinct_stream_messages(records).select(
         "topic", "partition", "offset", "key", "value", "timestamp", utc_day("timestamp").alias("day")
     )
     writer = rows.writeStream.outputMode("append").format("parquet").partitionBy("day")

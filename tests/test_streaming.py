@@ -154,15 +154,3 @@ def test_position_ids_agree_across_sinks_and_replay(spark, scratch):
 
     replay = spark.createDataFrame(rows, TOPIC_RECORD).select(envelopes.replay_ids().alias("id"), "timestamp")
     assert sorted((r.id, r.timestamp) for r in replay.collect()) == [(i, t) for i, t, _ in got[0]]
-
-
-def test_bounded_dedupe_drops_copies_within_the_delay(spark, scratch):
-    values = ['{"data": {"amount": "1", "base": "KRN", "currency": "USD"}}'] * 6
-    rows = [(None, v.encode(), "quotes", 0, i, T0 + dt.timedelta(minutes=i), 0) for i, v in enumerate(values)]
-    rows += [rows[1], rows[4]]  # archive copies, close in time to their originals
-    src = os.path.join(scratch, "topic")
-    write_in_files(spark, rows, src, 2, TOPIC_RECORD)
-    archive = os.path.join(scratch, "archive")
-    recs = topic_stream(spark, stream_folder(src), max_files_per_trigger=1)
-    jobs.start_archive(recs, archive, os.path.join(scratch, "cp"), available_now=True, dedupe_within="1 hour").awaitTermination()
-    assert sorted(r.offset for r in spark.read.parquet(archive).collect()) == list(range(6))
