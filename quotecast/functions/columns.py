@@ -53,9 +53,19 @@ def finite_or_null(x: str | Column) -> Column:
     return F.when(is_finite(x), x)
 
 
+# Decimal notation, NaN and Infinity; casts alone would take type suffixes such as 12d, too.
+NUMBER_TEXT = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)\s*$"
+
+
+def number_text(text: str | Column) -> Column:
+    """The text if it states a number, else null."""
+    text = col_of(text)
+    return F.when(text.rlike(NUMBER_TEXT), text)
+
+
 def text_to_float(text: str | Column) -> Column:
     """Text to a 32-bit float: null if not a number, NaN, or +-Infinity on overflow."""
-    return col_of(text).try_cast("float")
+    return number_text(text).try_cast("float")
 
 
 def position_uuid(*parts: str | Column) -> Column:

@@ -45,7 +45,7 @@ def tick_table_checks(ticks: DataFrame) -> DataFrame:
         "bad_amount": amount.isNotNull() & ~is_finite(amount),
         "nonpositive_amount": is_finite(amount) & (amount <= 0),
         "null_base": base.isNull(),
-        "untidy_base": base.isNotNull() & (base != F.upper(F.trim(base))),
+        "untidy_base": base.isNotNull() & (base != F.upper(F.regexp_replace(base, r"^\s+|\s+$", ""))),
         "null_target": target.isNull(),
         "non_usd_target": target.isNotNull() & (target != F.lit("USD")),
         "null_timestamp": F.col(TIME).isNull(),
@@ -113,7 +113,7 @@ def daily_price_percentiles(prices: DataFrame, accuracy: int = 10_000) -> DataFr
     return out.select(KEY, "day", "ticks", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"))
 
 
-def distinct_symbols_per_hour(ticks: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_symbols_per_hour(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate count of distinct symbols per UTC hour (HyperLogLog++)."""
     rows = ticks.where(F.col(KEY).isNotNull() & F.col(TIME).isNotNull())
     return rows.groupBy(utc_hour(TIME).alias("hour")).agg(

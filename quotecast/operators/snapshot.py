@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotecast.functions.columns import finite_or_null
+from quotecast.functions.columns import finite_or_null, number_text
 
 ISO_MILLIS_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
 SPACE_MICROS_OFFSET = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}\+00:00$"
@@ -46,7 +46,7 @@ def type_snapshot(text_rows: DataFrame) -> DataFrame:
     """Typed ticks plus ``reject_reason``; header lines inside the data are dropped."""
     body = text_rows.where(~F.coalesce(is_header_line(text_rows), F.lit(False)))
     ts = parse_snapshot_time(F.col("timestamp"))
-    amount = finite_or_null(F.col("amount").try_cast("double"))
+    amount = finite_or_null(number_text("amount").try_cast("double"))
     typed = body.select(
         "id",
         amount.alias("amount"),

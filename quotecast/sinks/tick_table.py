@@ -49,9 +49,13 @@ def write_ticks(ticks: DataFrame, path: str, mode: str = "append") -> None:
 
 def upsert_ticks(spark: SparkSession, incoming: DataFrame, path: str, staging_root: str) -> None:
     """Insert or replace rows by ``id``; ``incoming`` must hold each id once."""
-    incoming = with_date(incoming.select([F.col(f.name).cast(f.dataType) for f in TICK.fields]))
+    rows = with_date(incoming.select([F.col(f.name).cast(f.dataType) for f in TICK.fields]))
+    run = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")
+    # The incoming rows feed several branches below, so they are computed once.
+    rows.write.parquet(os.path.join(run, "incoming"))
+    incoming = spark.read.parquet(os.path.join(run, "incoming"))
     if not _exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(DATE).parquet(path)
+        _write_by_date(incoming, path)
         return
     existing = spark.read.parquet(path)
     # Dates whose content changes: where new rows land, and where replaced rows lived.
@@ -61,25 +65,23 @@ def upsert_ticks(spark: SparkSession, incoming: DataFrame, path: str, staging_ro
         incoming.select("id"), "id", "left_anti"
     )
     merged = kept.select(*TICK_COLUMNS, DATE).unionByName(incoming)
-    staged = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").partitionBy(DATE).parquet(staged)
-    # Dates whose every row moved to another date are left with no rows.  A
-    # dynamic overwrite never clears a partition it writes nothing to, so
-    # those dates are overwritten with nothing, one static partition each
-    # (a short list: only dates the upsert touched).
-    emptied = touched.where(F.col(DATE).isNotNull()).join(
-        spark.read.parquet(staged).select(DATE).distinct(), DATE, "left_anti"
-    )
-    dates = [r[DATE] for r in emptied.collect()]
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged_back = spark.read.parquet(staged).select(*TICK_COLUMNS, DATE)
-        merged_back.write.mode("overwrite").partitionBy(DATE).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    if dates:
-        _clear_dates(spark, path, dates)
+    staged = os.path.join(run, "merged")
+    _write_by_date(merged, staged)
+    # A dynamic overwrite never clears a partition it writes nothing to, so
+    # dates whose every row moved to another date are overwritten with nothing,
+    # one static partition each (a short list: only dates the upsert touched).
+    filled = spark.read.parquet(staged).select(F.col(DATE).alias("filled")).distinct()
+    touched = incoming.select(DATE).union(replaced.select(DATE)).distinct()
+    emptied = [r[DATE] for r in touched.join(filled, touched[DATE].eqNullSafe(filled["filled"]), "left_anti").collect()]
+    _write_by_date(spark.read.parquet(staged).select(*TICK_COLUMNS, DATE), path)
+    if emptied:
+        _clear_dates(spark, path, emptied)
+
+
+def _write_by_date(rows: DataFrame, path: str) -> None:
+    """Overwrite the dates that ``rows`` has; a date's rows meet in few tasks, and so in few files."""
+    writer = rows.hint("rebalance", DATE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(DATE).parquet(path)
 
 
 def _clear_dates(spark: SparkSession, path: str, dates) -> None:
@@ -94,7 +96,7 @@ def _clear_dates(spark: SparkSession, path: str, dates) -> None:
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in TICK.fields)
         for d in dates:
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{DATE}` = DATE'{d.isoformat()}') "
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{DATE}` = {f"DATE'{d.isoformat()}'" if d else 'NULL'}) "
                 f"SELECT {nothing} WHERE false"
             )
     finally:

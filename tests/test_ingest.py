@@ -176,3 +176,40 @@ def test_latest_usable_row_wins(spark):
     text = spark.createDataFrame(rows, "id string, amount string, base_currency string, target_currency string, timestamp string")
     got = snapshot.latest_usable_per_id(snapshot.type_snapshot(text)).collect()
     assert len(got) == 1 and got[0].amount == 2.0
+
+
+@pytest.mark.parametrize("text, reason", [
+    # Deliberately malformed envelopes, made up for the test.
+    ('{"data": {"amount": "1.5", "base": "KRN", "currency": "USD"}}', None),
+    ('{"data": {"amount": "1.5", "base": "KRN", "currency": "USD"}} x', "not_json"),
+    ('{"data": {"amount": "1.5", "base": "KRN", "currency": "USD"}}, {}', "not_json"),
+    ("{'data': {'amount': '1.5', 'base': 'KRN', 'currency': 'USD'}}", "not_json"),
+    ('{"data": {"amount": NaN, "base": "KRN", "currency": "USD"}}', "not_json"),
+    ("5", "not_json"),
+    ("", "not_json"),
+    ("{}", "no_amount"),
+    ('{"data": {"amount": "12d", "base": "KRN", "currency": "USD"}}', "bad_amount"),
+    ('{"data": {"amount": "12.5f", "base": "KRN", "currency": "USD"}}', "bad_amount"),
+])
+def test_decoding_is_strict(spark, text, reason):
+    row = envelopes.decode_messages(spark.createDataFrame([(text.encode(),)], "value binary")).first()
+    assert row.reject_reason == reason
+    assert (row.amount == 1.5) if reason is None else row.amount is None
+
+
+def test_published_amount_is_the_one_in_data(spark):
+    body = '{"meta": {"amount": 3}, "data": {"amount": "1.5", "base": "KRN", "currency": "USD"}}'
+    number = '{"meta": {"amount": 3}, "data": {"base": "KRN", "amount": 1.50, "currency": "USD"}}'
+    rows = [(1, "KRN", None, 200, body), (2, "KRN", None, 200, number)]
+    replies = spark.createDataFrame(rows, "reply_id long, symbol string, requested_at timestamp, status int, body string")
+    values = {r.reply_id: r.value for r in envelopes.reply_envelopes(replies).collect()}
+    assert '"amount": "1.5"' in values[1] and '"amount": 1.50,' in values[2]
+
+
+def test_upsert_clears_the_rows_without_time(spark, scratch):
+    table, schema = os.path.join(scratch, "ticks"), "id string, amount float, base_currency string, target_currency string, timestamp timestamp"
+    tick_table.write_ticks(spark.createDataFrame([("a", 1.0, "KRN", "USD", None), ("b", 2.0, "KRN", "USD", dt.datetime(2026, 2, 2))], schema), table)
+    moved = spark.createDataFrame([("a", 3.0, "KRN", "USD", dt.datetime(2026, 2, 3))], schema)
+    for _ in range(2):
+        tick_table.upsert_ticks(spark, moved, table, os.path.join(scratch, "staging"))
+        assert sorted((r.id, r.amount) for r in tick_table.read_ticks(spark, table).collect()) == [("a", 3.0), ("b", 2.0)]
