@@ -5,14 +5,10 @@ a symbol with a third of all ticks would serialise a third of the job.  Row
 windows that only look back a fixed number of rows (moving averages, lags,
 the previous stamp) do not need the whole series in one place:
 
-1. per key, count its rows and find its time range (a map-side combined
-   aggregation);
-2. cut each key's time range into ``ceil(rows / rows_per_block)`` equal time
-   blocks, so a block holds about ``rows_per_block`` rows when the rate is
-   steady, and a quiet key stays one block;
-3. copy the ``halo`` rows that precede each block (in key order) into it.  They
-   are taken from the last ``halo`` rows of earlier blocks, a table of at most
-   ``halo`` rows per block.
+1. every row belongs to the block of its time, a UTC day by default;
+2. each block also receives the ``halo`` rows that precede it (in key order).
+   They are taken from the last ``halo`` rows of earlier blocks, a table of at
+   most ``halo`` rows per block.
 
 A window ``partitionBy(*keys, BLOCK).orderBy(...)`` over the result then sees,
 for every own row, the same ``halo`` predecessors it would see in one
@@ -26,67 +22,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotecast.functions.columns import micros
+from quotecast.functions.columns import MICROS_PER_DAY, micros
 
 BLOCK = "_block"
 HALO = "_halo"
 
-# Rows per block at which a key is split.  At this size a block of narrow
-# tick rows is a few hundred MB, which one task sorts and windows comfortably.
-DEFAULT_ROWS_PER_BLOCK = 4_000_000
-
 
 def _order_cols(order: Sequence[str], descending: bool = False):
     return [F.col(c).desc() if descending else F.col(c).asc() for c in order]
 
 
+def time_block(time_col: str, block_micros: int = MICROS_PER_DAY):
+    """The number of the time block that a row belongs to; rows without a time go to block 0."""
+    return F.coalesce(F.floor(micros(time_col) / F.lit(block_micros)), F.lit(0)).cast("long")
+
+
 def with_blocks(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     halo: int,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    block_micros: int = MICROS_PER_DAY,
 ) -> DataFrame:
     """Add ``BLOCK`` and ``HALO`` columns; see the module docstring.
 
     ``order[0]`` must be a timestamp column; the remaining order columns break
-    ties.  Rows with a null first order column belong to block 0.
+    ties.
     """
     keys = list(keys)
     order = list(order)
-    time_col = order[0]
     cols = df.columns
-
-    us = micros(time_col)
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(us).alias("_lo"),
-        F.max(us).alias("_hi"),
-    )
-    nblocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_block)))
-    stats = stats.select(*keys, nblocks.cast("long").alias("_nb"), "_lo", "_hi")
-
-    # Equal time slices of the key's range; computed in double to avoid
-    # overflowing a long for long ranges.
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    block = F.when(F.col("_nb") <= 1, F.lit(0)).otherwise(
-        F.least(
-            F.col("_nb") - 1,
-            F.floor((us - F.col("_lo")).cast("double") * F.col("_nb") / span),
-        )
-    )
-    blocked = (
-        df.join(stats, keys, "left")
-        .withColumn(BLOCK, F.coalesce(block, F.lit(0)).cast("long"))
-    )
-    own = blocked.select(*cols, BLOCK, F.lit(False).alias(HALO))
+    blocked = df.withColumn(BLOCK, time_block(order[0], block_micros))
+    own = blocked.withColumn(HALO, F.lit(False))
     if halo <= 0:
         return own
 
-    # The last `halo` rows of every block of a split key.
-    split = blocked.where(F.col("_nb") > 1)
     desc = Window.partitionBy(*keys, BLOCK).orderBy(*_order_cols(order, descending=True))
-    tails = split.withColumn("_r", F.row_number().over(desc)).where(F.col("_r") <= halo)
+    tails = blocked.withColumn("_r", F.row_number().over(desc)).where(F.col("_r") <= halo)
 
     # For every block, the `halo` tail rows that precede its first tail row.
     asc = Window.partitionBy(*keys).orderBy(F.col(BLOCK), *_order_cols(order))
@@ -94,8 +66,7 @@ def with_blocks(
     firsts = (
         tails.withColumn("_prev_block", F.lag(BLOCK).over(asc))
         .withColumn("_before", F.collect_list(rows).over(asc.rowsBetween(-halo, -1)))
-        .where(F.col("_prev_block").isNull() | (F.col("_prev_block") != F.col(BLOCK)))
-        .where(F.size("_before") > 0)
+        .where(F.col("_prev_block") != F.col(BLOCK))
     )
     halo_rows = firsts.select(BLOCK, F.explode("_before").alias("_row")).select(
         *[F.col("_row")[c].alias(c) for c in cols], BLOCK, F.lit(True).alias(HALO)

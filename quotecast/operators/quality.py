@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.functions.columns import MICROS_PER_SECOND, is_finite, micros, utc_day, utc_hour
-from quotecast.operators.blocks import DEFAULT_ROWS_PER_BLOCK, HALO, block_window, with_blocks
+from quotecast.functions.columns import MICROS_PER_DAY, MICROS_PER_SECOND, is_finite, micros, utc_day, utc_hour
+from quotecast.operators.blocks import HALO, block_window, with_blocks
 from quotecast.operators.envelopes import MESSAGE_KEY, decode_messages, distinct_messages
 from quotecast.operators.series import KEY, TIME
 
@@ -76,7 +76,7 @@ def unlisted_symbols(ticks: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def feed_gaps(
-    prices: DataFrame, min_gap_seconds: int = 3600, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+    prices: DataFrame, min_gap_seconds: int = 3600, block_micros: int = MICROS_PER_DAY
 ) -> DataFrame:
     """Gaps longer than ``min_gap_seconds`` between consecutive distinct stamps of a symbol.
 
@@ -84,7 +84,7 @@ def feed_gaps(
     a blocked window with a one-row halo, so a busy symbol is split by time.
     """
     stamps = prices.select(KEY, TIME).distinct()
-    framed = with_blocks(stamps, [KEY], [TIME], halo=1, rows_per_block=rows_per_block)
+    framed = with_blocks(stamps, [KEY], [TIME], halo=1, block_micros=block_micros)
     w = block_window([KEY], [TIME])
     prev = F.lag(TIME).over(w)
     gaps = (

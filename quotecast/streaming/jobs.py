@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quotecast.functions.columns import MICROS_PER_DAY, micros, utc_day
 from quotecast.operators import envelopes
+from quotecast.operators.blocks import BLOCK, time_block
 from quotecast.operators.series import clean_prices
+from quotecast.operators.smoothing import chain_blocks
 from quotecast.sinks import changelog, tick_table
 from quotecast.sources.streams import tick_stream, topic_stream
 from quotecast.sources.tables import new_work_folder, table_path
@@ -80,7 +82,7 @@ def start_ingest(
     if console:
         rows.printSchema()
         queries.append(
-            _trigger(rows.writeStream.outputMode("append").format("console"), available_now)
+            _trigger(rows.writeStream.foreachBatch(lambda batch, _: batch.show(20, truncate=False)), available_now)
             .option("checkpointLocation", os.path.join(checkpoint, "console"))
             .start()
         )
@@ -142,10 +144,15 @@ def start_hourly_mean(ticks: DataFrame, table: str, checkpoint: str, available_n
 def start_moving_averages(
     ticks: DataFrame, table: str, checkpoint: str, window: int = 5, span: int = 5, available_now: bool = False
 ) -> StreamingQuery:
-    """Maintain each symbol's current SMA and EMA from per-symbol state."""
-    rows = clean_prices(ticks).select("base_currency", micros("timestamp").alias("_us"), "id", "price")
-    out = rows.groupBy("base_currency").applyInPandasWithState(
-        st.averages_state_function(window, span),
+    """Keep what the moving averages need, one row per symbol and UTC day; :func:`latest_averages` reads it.
+
+    State is kept per symbol and day, so a backlog spreads over many tasks.
+    """
+    rows = clean_prices(ticks).select(
+        "base_currency", time_block("timestamp").alias(BLOCK), micros("timestamp").alias("_us"), "id", "price"
+    )
+    out = rows.groupBy("base_currency", BLOCK).applyInPandasWithState(
+        st.block_state_function(window, span),
         st.AVERAGES_OUTPUT,
         st.AVERAGES_STATE,
         "update",
@@ -155,6 +162,27 @@ def start_moving_averages(
     return _trigger(writer, available_now).option("checkpointLocation", checkpoint).start()
 
 
+def latest_averages(spark: SparkSession, table: str, window: int = 5, span: int = 5) -> DataFrame:
+    """Each symbol's last stamp, last price, SMA and EMA from the table of :func:`start_moving_averages`."""
+    days = chain_blocks(changelog.current(spark, table, ["base_currency", BLOCK]), span)
+    newest_first = Window.partitionBy("base_currency").orderBy(F.col(BLOCK).desc())
+    # Every day holds a price, so the last `window` prices lie in as many days at most.
+    recent = days.withColumn("_r", F.row_number().over(newest_first)).where(F.col("_r") <= window)
+    per_symbol = recent.groupBy("base_currency").agg(
+        F.max(F.struct(BLOCK, "_last_us", "ema")).alias("_last"),
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct(BLOCK, "newest"))), lambda d: d["newest"])).alias("_prices"),
+    )
+    last = F.slice("_prices", -window, window)
+    total = F.aggregate(last, F.lit(0.0), lambda acc, x: acc + x)
+    return per_symbol.select(
+        "base_currency",
+        F.timestamp_micros("_last._last_us").alias("last_timestamp"),
+        F.element_at("_prices", -1).alias("last_price"),
+        F.when(F.size("_prices") >= window, total / F.lit(window)).alias("sma"),
+        F.col("_last.ema").alias("ema"),
+    )
+
+
 def start_poll_publisher(
     spark: SparkSession,
     options: dict,
@@ -245,7 +273,4 @@ def streaming_moving_averages(spark: SparkSession, folder: str) -> DataFrame:
     table = os.path.join(out, "averages")
     ticks = tick_stream(spark, table_path(folder, "price_ticks"))
     _run(start_moving_averages(ticks, table, os.path.join(out, "checkpoint"), available_now=True))
-    cur = changelog.current(spark, table, ["base_currency"])
-    return cur.select(
-        "base_currency", F.timestamp_micros("_last_us").alias("last_timestamp"), "last_price", "sma", "ema"
-    )
+    return latest_averages(spark, table)

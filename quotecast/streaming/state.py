@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
-from quotecast.operators.smoothing import ema_depth
+from quotecast.operators.blocks import BLOCK
 
 # ---- clock-hour mean of per-stamp means ------------------------------------
 
@@ -83,73 +83,58 @@ def hourly_mean_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd
     )
 
 
-# ---- five-tick SMA and span-5 EMA of the latest row ------------------------
+# ---- rows behind the moving averages, summed per symbol and day ------------
 
 AVERAGES_STATE = T.StructType(
     [
         T.StructField("stamps", T.ArrayType(T.LongType())),
         T.StructField("ids", T.ArrayType(T.StringType())),
         T.StructField("prices", T.ArrayType(T.DoubleType())),
-        T.StructField("rows", T.LongType()),
     ]
 )
 
 AVERAGES_OUTPUT = T.StructType(
     [
         T.StructField("base_currency", T.StringType()),
+        T.StructField(BLOCK, T.LongType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("first_price", T.DoubleType()),
+        T.StructField("offset", T.DoubleType()),
         T.StructField("_last_us", T.LongType()),
-        T.StructField("last_price", T.DoubleType()),
-        T.StructField("sma", T.DoubleType()),
-        T.StructField("ema", T.DoubleType()),
+        T.StructField("newest", T.ArrayType(T.DoubleType())),
     ]
 )
 
 
-def averages_state_function(window: int = 5, span: int = 5):
-    """A state function keeping the last rows of a symbol in (timestamp, id) order.
+def block_state_function(window: int = 5, span: int = 5):
+    """A state function keeping the rows of one (symbol, UTC day) in (timestamp, id) order.
 
-    It keeps ``max(window, K)`` rows, where ``K`` is the EMA depth after which
-    older prices weigh below 1e-17; a late row is merged into place, so the
-    final state equals the batch computation over all rows.
+    A late row is merged into place, and the day's summary is emitted again: its
+    last ``window`` prices and the sums that chain the exponential average from
+    day to day (see :mod:`quotecast.operators.smoothing`).
     """
-    depth = ema_depth(span)
-    keep = max(window, depth)
     a = 2.0 / (span + 1.0)
 
     def fold(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        parts = [pdf[["_us", "id", "price"]] for pdf in chunks]
         if state.exists:
-            stamps, ids, prices, rows = state.get
-            tail = pd.DataFrame({"_us": list(stamps), "id": list(ids), "price": list(prices)})
-        else:
-            rows = 0
-            tail = pd.DataFrame({"_us": pd.Series([], dtype="int64"), "id": [], "price": []})
-        for pdf in chunks:
-            rows += len(pdf)
-            tail = pd.concat([tail, pdf[["_us", "id", "price"]]], ignore_index=True)
-            tail = tail.sort_values(["_us", "id"], kind="mergesort").tail(keep)
-        tail = tail.sort_values(["_us", "id"], kind="mergesort")
-        state.update(
-            (
-                [int(u) for u in tail["_us"]],
-                [str(i) for i in tail["id"]],
-                [float(p) for p in tail["price"]],
-                int(rows),
-            )
-        )
-        prices = tail["price"].to_numpy(dtype=float)
-        sma = float(prices[-window:].mean()) if len(prices) >= window else None
-        hist = prices[-depth:]
-        ema = hist[0]
-        for x in hist[1:]:
-            ema = a * x + (1.0 - a) * ema
-        last_us = int(tail["_us"].iloc[-1])
+            stamps, ids, prices = state.get
+            parts.append(pd.DataFrame({"_us": list(stamps), "id": list(ids), "price": list(prices)}))
+        day = pd.concat(parts, ignore_index=True).sort_values(["_us", "id"], kind="mergesort")
+        prices = day["price"].to_numpy(dtype=float)
+        state.update((day["_us"].tolist(), day["id"].tolist(), prices.tolist()))
+        offset = 0.0
+        for x in prices.tolist():
+            offset = a * x + (1.0 - a) * offset
         yield pd.DataFrame(
             {
                 "base_currency": [key[0]],
-                "_last_us": [last_us],
-                "last_price": [float(prices[-1])],
-                "sma": [sma],
-                "ema": [float(ema)],
+                BLOCK: [key[1]],
+                "rows": [len(prices)],
+                "first_price": [prices[0]],
+                "offset": [offset],
+                "_last_us": [int(day["_us"].iloc[-1])],
+                "newest": [prices[-window:].tolist()],
             }
         )
 

@@ -95,7 +95,7 @@ def var_panel(spark, series):
 
 def test_var_matches_least_squares(spark):
     panel = var_panel(spark, {"AAA": AAA, "BBB": BBB})
-    stats = var.design_stats(panel, pairs.PAIR, ["timestamp", "id_a", "id_b"], rows_per_block=7)
+    stats = var.design_stats(panel, pairs.PAIR, ["timestamp", "id_a", "id_b"], block_micros=7 * MICROS_PER_HOUR)
     fit = var.fit_var(stats, pairs.PAIR, 3).collect()[0]
     a = (np.array(AAA) - 100) / 40
     b = (np.array(BBB) - 49) / 21
@@ -158,7 +158,7 @@ def test_lstm_training_beats_persistence_bound(spark):
     rng = np.random.default_rng(3)
     values = list(100 * np.exp(np.cumsum(rng.normal(0, 0.01, 600))))
     df = hourly(spark, {"AAA": values, "FLAT": [1.0] * 150, "FEW": values[:50]})
-    windows = lstm.training_windows(df, rows_per_block=97)
+    windows = lstm.training_windows(df, block_micros=97 * MICROS_PER_HOUR)
     models = lstm.train_models(windows)
     names = sorted(r.base_currency for r in models.collect())
     assert names == ["AAA", "FLAT"]

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quotecast.functions.columns import MICROS_PER_HOUR
+from quotecast.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR
 from quotecast.operators import quality, resample, series, smoothing
 
 T0 = dt.datetime(2024, 1, 1)
@@ -99,16 +99,26 @@ def test_blocked_windows_equal_whole_series(spark):
     """Splitting a busy symbol into many blocks changes nothing."""
     df = random_series(spark)
     want = pandas_averages(df.toPandas())
-    for rows_per_block in (37, 1_000_000):
-        got = smoothing.moving_averages(df, rows_per_block=rows_per_block).toPandas().set_index("id")
+    for block_micros in (5 * MICROS_PER_HOUR, MICROS_PER_DAY, 400 * MICROS_PER_DAY):
+        got = smoothing.moving_averages(df, block_micros=block_micros).toPandas().set_index("id")
         got = got.loc[want.index]
         assert np.allclose(got["sma"].fillna(-1), want["sma"].fillna(-1), rtol=1e-12)
         assert np.allclose(got["ema"], want["ema"], rtol=1e-12)
 
 
+def test_exponential_average_keeps_old_outliers(spark):
+    """A price of any age still counts (values made up for the test)."""
+    prices = [3e38] + [0.001] * 300 + [1e6] + [1e-6] * 200
+    rows = [(f"{j:04d}", "KRN", T0 + dt.timedelta(minutes=11 * j), x) for j, x in enumerate(prices)]
+    df = spark.createDataFrame(rows, "id string, base_currency string, timestamp timestamp, price double")
+    got = smoothing.moving_averages(df).toPandas().sort_values("id")
+    want = pd.Series(prices).ewm(span=5, adjust=False).mean()
+    assert np.allclose(got["ema"], want, rtol=1e-10, atol=0)
+
+
 def test_feed_gaps_blocked(spark):
     df = random_series(spark, n=400)
-    a = quality.feed_gaps(df, 3600, rows_per_block=13).collect()
+    a = quality.feed_gaps(df, 3600, block_micros=7 * MICROS_PER_HOUR).collect()
     b = quality.feed_gaps(df, 3600).collect()
     assert sorted(a) == sorted(b)
     pdf = df.toPandas()

@@ -24,7 +24,7 @@ def tick_rows(n=300, seed=5):
     for j in range(n):
         key = ["KRN", "VEX", " krn"][j % 3]
         t = T0 + dt.timedelta(minutes=int(rng.integers(0, 3000)))
-        amount = float(np.round(100 + rng.normal(0, 5), 3))
+        amount = 1e30 if j == 5 else float(np.round(100 + rng.normal(0, 5), 3))
         rows.append((f"id-{j:05d}", amount, key, "USD", t))
     # Odd rows: bad amounts, missing symbol, missing time, a repeated quote.
     rows += [
@@ -92,11 +92,12 @@ def test_live_tables_equal_batch_after_restart(spark, scratch):
 
     avgs = {
         r.base_currency: r
-        for r in changelog.current(spark, os.path.join(out, "averages"), ["base_currency"]).collect()
+        for r in jobs.latest_averages(spark, os.path.join(out, "averages")).collect()
     }
     want = {r.base_currency: r for r in series.last_n_rows(smoothing.moving_averages(prices), 1).collect()}
     assert set(avgs) == set(want)
     for k, w in want.items():
+        assert avgs[k].last_timestamp == w.timestamp
         assert avgs[k].last_price == w.price
         assert avgs[k].sma == pytest.approx(w.sma, rel=1e-12)
         assert avgs[k].ema == pytest.approx(w.ema, rel=1e-12)
