@@ -77,3 +77,17 @@ def with_blocks(
 def block_window(keys: Sequence[str], order: Sequence[str]):
     """The window to use over the output of :func:`with_blocks`."""
     return Window.partitionBy(*keys, BLOCK).orderBy(*_order_cols(order))
+
+
+def with_rows_after(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, block_micros: int = MICROS_PER_DAY
+) -> DataFrame:
+    """Add how many rows of its key follow each row: those of later blocks plus those in its own."""
+    keys = list(keys)
+    blocked = df.withColumn(BLOCK, time_block(order[0], block_micros))
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc())
+    later = F.sum("_rows").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    counts = blocked.groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.select(*keys, BLOCK, F.coalesce(later, F.lit(0)).alias("_later"))
+    in_block = F.row_number().over(Window.partitionBy(*keys, BLOCK).orderBy(*_order_cols(order, descending=True)))
+    return blocked.join(counts, [*keys, BLOCK]).withColumn(name, F.col("_later") + in_block - 1).drop(BLOCK, "_later")

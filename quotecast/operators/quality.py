@@ -6,7 +6,9 @@ an already reduced per-key table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotecast.functions.columns import MICROS_PER_DAY, MICROS_PER_SECOND, is_finite, micros, utc_day, utc_hour
@@ -160,3 +162,94 @@ def duplicate_messages(records: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("messages")).cast("long").alias("copies"),
         F.coalesce(F.col("resent"), F.lit(0)).cast("long").alias("resent"),
     )
+
+
+def missing_positions(records: DataFrame) -> DataFrame:
+    """Unbroken runs of offsets absent between two messages of a topic partition.
+
+    Every message marks its own position as present and the next one as
+    expected, so one aggregation by position finds where runs begin and end.
+    Only these ends are ordered per partition, never all its messages.
+    """
+    part = ["topic", "partition"]
+    marks = F.array(
+        F.struct(F.col("offset").alias("at"), F.col("timestamp").alias("own"), F.lit(None).cast("timestamp").alias("prev")),
+        F.struct((F.col("offset") + 1).alias("at"), F.lit(None).cast("timestamp").alias("own"), F.col("timestamp").alias("prev")),
+    )
+    positions = records.select(*part, F.inline(marks)).groupBy(*part, "at").agg(
+        F.max("own").alias("own"), F.max("prev").alias("prev")
+    )
+    ends = positions.where(F.col("own").isNull() | F.col("prev").isNull())
+    by_offset = Window.partitionBy(*part).orderBy("at")
+    runs = ends.withColumn("_next", F.lead("at").over(by_offset)).withColumn("after", F.lead("own").over(by_offset))
+    return runs.where(F.col("own").isNull() & F.col("_next").isNotNull()).select(
+        *part,
+        F.col("at").alias("first_missing"),
+        (F.col("_next") - 1).alias("last_missing"),
+        (F.col("_next") - F.col("at")).alias("missing"),
+        F.col("prev").alias("before"),
+        "after",
+    )
+
+
+def poll_latency(outcomes: DataFrame) -> DataFrame:
+    """Per round and symbol: time since the symbol's and the round's previous request, and failures in a row.
+
+    ``outcomes`` are poll replies with a ``reason``, null for those that gave a price.
+    """
+    rows = outcomes.groupBy("round_no", "symbol").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.min("requested_at").alias("requested_at"),
+        F.every(F.col("reason").isNotNull()).alias("failed"),
+    )
+    of_symbol = Window.partitionBy("symbol").orderBy("requested_at", "round_no")
+    of_round = Window.partitionBy("round_no").orderBy("requested_at", "symbol")
+
+    def since(window):
+        gap = micros("requested_at") - F.lag(micros("requested_at")).over(window)
+        return F.floor(gap / F.lit(1000)).cast("long")
+
+    number = F.row_number().over(of_symbol)
+    last_good = F.last(F.when(~F.col("failed"), F.col("_number")), ignorenulls=True).over(of_symbol)
+    return rows.withColumn("_number", number).select(
+        "round_no",
+        "symbol",
+        "requests",
+        "requested_at",
+        since(of_symbol).alias("since_symbol_ms"),
+        since(of_round).alias("since_request_ms"),
+        "failed",
+        (F.col("_number") - F.coalesce(last_good, F.lit(0))).cast("long").alias("failure_streak"),
+    )
+
+
+def _plain_spelling(symbol: str):
+    """A symbol without outer white space, the letters A to Z in lower case."""
+    return F.translate(F.btrim(symbol, F.lit(" \t\r\n")), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def repair_outcomes(ticks: DataFrame, universe: DataFrame) -> DataFrame:
+    """Ticks with their symbol as listed, and an ``outcome`` that says whether they can be used.
+
+    A symbol that differs from exactly one listed symbol only in case or outer
+    white space is renamed to it.  Repairing repaired ticks changes nothing.
+    """
+    listed = (
+        universe.where(F.col("symbol").isNotNull())
+        .groupBy(_plain_spelling("symbol").alias("_plain"))
+        .agg(F.collect_set("symbol").alias("_listed"))
+    )
+    base = F.col(KEY)
+    known = ticks.withColumn("_plain", _plain_spelling(KEY)).join(listed, "_plain", "left")
+    outcome = (
+        F.when(F.col(TIME).isNull(), "no_timestamp")
+        .when(~is_finite("amount"), "bad_amount")
+        .when(base.isNull(), "no_symbol")
+        .when(F.array_contains("_listed", base), "kept")
+        .when(F.size("_listed") == 1, "renamed")
+        .otherwise("unlisted")
+    )
+    named = known.withColumn("outcome", outcome)
+    return named.withColumn(KEY, F.when(F.col("outcome") == "renamed", F.col("_listed")[0]).otherwise(base)).select(
+        *ticks.columns, "outcome"
+    )

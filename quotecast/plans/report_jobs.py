@@ -50,3 +50,13 @@ def poll_failures(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(out["reason"].isNotNull()).select(
         "reply_id", "round_no", "symbol", "requested_at", "status", "reason"
     )
+
+
+def topic_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of message positions that the topic has lost."""
+    return quality.missing_positions(read_table(spark, folder, "topic_records"))
+
+
+def poll_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Request spacing and failure streaks of the price poller per round and symbol."""
+    return quality.poll_latency(envelopes.poll_outcomes(read_table(spark, folder, "spot_replies")))
