@@ -1,8 +1,7 @@
 """Symbol pairs: requested pairs, aligned panels, overlap checks and min-max scaling.
 
-A pair is ordered: ``(a, b)`` and ``(b, a)`` are different requests.  Both
-sides of a panel are tagged with their pair by joining the ticks to the pairs
-table; Spark's adaptive execution broadcasts that table when its measured
+A pair is ordered: ``(a, b)`` and ``(b, a)`` are different requests.  Ticks are
+tagged with their pair by joining them to the pairs table; Spark's adaptive execution broadcasts that table when its measured
 size is small and shuffles it otherwise.
 """
 
@@ -30,28 +29,23 @@ def requested_pairs(requests: DataFrame, model: str = "VAR", allow_same: bool =
     return rows.select(F.col("symbol").alias("symbol_a"), "symbol_b").distinct()
 
 
-def _side(prices: DataFrame, pairs: DataFrame, role: str) -> DataFrame:
-    other = "symbol_b" if role == "a" else "symbol_a"
-    tagged = prices.join(pairs, prices[KEY] == pairs[f"symbol_{role}"])
-    return tagged.select(
-        f"symbol_{role}",
-        other,
-        TIME,
-        F.col("id").alias(f"id_{role}"),
-        F.col("price").alias(f"amount_{role}"),
-    )
-
-
 def align_exact(prices: DataFrame, pairs: DataFrame) -> DataFrame:
     """Every combination of an ``a`` tick and a ``b`` tick on equal timestamps.
 
-    The join key includes the timestamp, so a busy pair spreads over many
-    shuffle partitions; m and n ticks on one stamp give m x n rows.
+    Only the ``a`` ticks are repeated for every pair they are in; a ``b`` tick is
+    shuffled once and meets all of them.  The join key includes the timestamp, so
+    a busy symbol spreads over many shuffle partitions; m and n ticks on one
+    stamp give m x n rows.
     """
-    a = _side(prices, pairs, "a")
-    b = _side(prices, pairs, "b")
-    panel = a.join(b, [*PAIR, TIME])
-    return panel.select(*PAIR, TIME, "id_a", "id_b", "amount_a", "amount_b")
+    ticks = prices.select(KEY, TIME, "id", "price")
+    a = ticks.join(pairs, F.col(KEY) == F.col("symbol_a")).select(
+        *PAIR, TIME, F.col("id").alias("id_a"), F.col("price").alias("amount_a")
+    )
+    wanted = pairs.select(F.col("symbol_b").alias(KEY)).distinct()
+    b = ticks.join(wanted, KEY, "left_semi").select(
+        F.col(KEY).alias("symbol_b"), TIME, F.col("id").alias("id_b"), F.col("price").alias("amount_b")
+    )
+    return a.join(b, ["symbol_b", TIME]).select(*PAIR, TIME, "id_a", "id_b", "amount_a", "amount_b")
 
 
 def align_hourly(prices: DataFrame, pairs: DataFrame) -> DataFrame:
