@@ -168,6 +168,44 @@ def test_lstm_training_beats_persistence_bound(spark):
     row = models.where(F.col("base_currency") == "AAA").collect()[0].asDict()
     fc = lstm.recursive_forecast(values[-10:], row, 1)[0]
     assert abs(fc - values[-1]) < 0.05 * values[-1]
+    # All weights are trained, and never to a larger training error than the start has.
+    assert np.abs(np.array(row["recurrent_kernel"])).min(axis=0).max() > 0
+    untrained = lstm.train_models(windows, passes=-1).where("base_currency = 'AAA'").collect()[0].asDict()
+    assert row["kernel"] != untrained["kernel"]
+    past = np.array([r.window for r in windows.where("train and base_currency = 'AAA'").orderBy("target").collect()])
+    target = np.sort([r.target for r in windows.where("train and base_currency = 'AAA'").collect()])
+
+    def error(m):
+        gates = np.concatenate([m["kernel"], np.ravel(m["recurrent_kernel"]), m["bias"]])
+        return np.sum((lstm.final_hidden(gates, past)[0] @ m["dense_kernel"] + m["dense_bias"] - target) ** 2)
+
+    assert error(row) < error(untrained)
+
+
+def test_lstm_gradient_matches_differences():
+    rng = np.random.default_rng(0)
+    windows, target = rng.random((7, 10)), rng.random(7)
+    gates, dense = lstm.first_gates() + rng.normal(0, 0.3, lstm.N_GATES), rng.normal(size=4)
+
+    def error(g):
+        return np.sum((lstm.final_hidden(g, windows)[0] @ dense - target) ** 2) / 2
+
+    h, steps = lstm.final_hidden(gates, windows)
+    slope = lstm.gate_gradient(gates, steps, (h @ dense - target)[:, None] * dense)
+    shifts = 1e-6 * np.eye(len(gates))
+    assert np.allclose(slope, [(error(gates + d) - error(gates - d)) / 2e-6 for d in shifts], atol=1e-7)
+
+
+def test_var_keeps_nearly_collinear_designs():
+    rng = np.random.default_rng(1)
+    a = rng.random(400)
+    z = np.column_stack([a, a + 1e-8 * rng.random(400)])
+    design = np.column_stack([np.ones(395), *(z[5 - k : 400 - k, 0] for k in range(1, 6)), *(z[5 - k : 400 - k, 1] for k in range(1, 6)), z[5:]])
+    triangles = np.concatenate([np.linalg.qr(part, mode="r").ravel() for part in np.array_split(design, 4)])
+    want = np.linalg.lstsq(design[:, :11], design[:, 11:], rcond=None)[0].T
+    assert np.allclose(var.solve_var(triangles), want, rtol=1e-4)
+    design[:, 6] = design[:, 1]
+    assert var.solve_var(design) is None
 
 
 def test_var_holdout_backtest_fits_only_kept_hours(spark, scratch):
