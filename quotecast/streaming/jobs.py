@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quotecast.functions.columns import MICROS_PER_DAY, micros, utc_day
+from quotecast.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, micros, utc_day, utc_hour
 from quotecast.operators import envelopes
 from quotecast.operators.blocks import BLOCK, time_block
 from quotecast.operators.series import clean_prices
@@ -183,6 +183,66 @@ def latest_averages(spark: SparkSession, table: str, window: int = 5, span: int
     )
 
 
+def _summaries(rows: DataFrame, *keys) -> DataFrame:
+    """Latest tick, highest and lowest price and number of rows per symbol and ``keys``."""
+    return rows.groupBy("base_currency", *keys).agg(
+        F.max(F.struct("timestamp", "id", "price")).alias("last"),
+        F.max("price").alias("high"), F.min("price").alias("low"), F.count(F.lit(1)).alias("ticks"),
+    )
+
+
+def start_market_overview(ticks: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Refresh the market overview with every micro-batch; :func:`latest_overview` reads it.
+
+    A batch stores its ticks and their summaries per symbol and hour under its
+    own number, so a replayed batch replaces what it wrote, and late ticks just
+    add to their hour.  The overview is then made from the summaries.
+    """
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changelog.write_batch(batch, batch_id, os.path.join(table, "ticks"))
+        stored = spark.read.schema(batch.schema).parquet(os.path.join(table, "ticks", f"{changelog.BATCH}={batch_id}"))
+        changelog.write_batch(_summaries(stored, utc_hour("timestamp").alias("hour")), batch_id, os.path.join(table, "hours"))
+        changelog.write_batch(market_overview(spark, table), batch_id, os.path.join(table, "overview"))
+
+    writer = clean_prices(ticks).writeStream.foreachBatch(refresh)
+    return _trigger(writer, available_now).option("checkpointLocation", checkpoint).start()
+
+
+def market_overview(spark: SparkSession, table: str) -> DataFrame:
+    """Per symbol: latest price, and its change, high, low and ticks in the 24 hours up to the newest tick of all.
+
+    Only the hour in which these 24 hours begin is read tick by tick.
+    """
+    hours = spark.read.parquet(os.path.join(table, "hours"))
+    now = hours.agg(F.max(micros("last.timestamp"))).first()[0] or 0
+    begin = now - MICROS_PER_DAY
+    first_hour = begin - begin % MICROS_PER_HOUR
+    at = F.timestamp_micros(F.lit(first_hour))
+    edge = spark.read.parquet(os.path.join(table, "ticks")).where(
+        (F.col("timestamp") >= at) & (F.col("timestamp") < F.timestamp_micros(F.lit(first_hour + MICROS_PER_HOUR)))
+    )
+    parts = hours.where(F.col("hour") != at).withColumn("recent", F.col("hour") > at).drop("hour", changelog.BATCH)
+    parts = parts.unionByName(_summaries(edge, (micros("timestamp") > begin).alias("recent")))
+    merged = parts.groupBy("base_currency").agg(
+        F.max("last").alias("last"), F.max(F.when(~F.col("recent"), F.col("last"))).alias("before"),
+        F.max(F.when(F.col("recent"), F.col("high"))).alias("high"), F.min(F.when(F.col("recent"), F.col("low"))).alias("low"),
+        F.sum(F.when(F.col("recent"), F.col("ticks")).otherwise(0)).alias("ticks"),
+    )
+    change = F.when(F.col("before.price") != 0, F.col("last.price") / F.col("before.price") - 1)
+    return merged.select(
+        "base_currency", F.col("last.timestamp").alias("last_timestamp"), F.col("last.price").alias("last_price"),
+        change.alias("change"), "high", "low", "ticks",
+    )
+
+
+def latest_overview(spark: SparkSession, table: str) -> DataFrame:
+    """The overview as the last finished micro-batch left it."""
+    # Every batch rewrites all symbols, so the newest row of each is in the last batch.
+    return changelog.current(spark, os.path.join(table, "overview"), ["base_currency"])
+
+
 def start_poll_publisher(
     spark: SparkSession,
     options: dict,
@@ -274,3 +334,11 @@ def streaming_moving_averages(spark: SparkSession, folder: str) -> DataFrame:
     ticks = tick_stream(spark, table_path(folder, "price_ticks"))
     _run(start_moving_averages(ticks, table, os.path.join(out, "checkpoint"), available_now=True))
     return latest_averages(spark, table)
+
+
+def streaming_market_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The market overview after streaming the whole tick table."""
+    out = new_work_folder(spark, "streaming_market_overview")
+    ticks = tick_stream(spark, table_path(folder, "price_ticks"))
+    _run(start_market_overview(ticks, out, os.path.join(out, "checkpoint"), available_now=True))
+    return latest_overview(spark, out)

@@ -155,3 +155,22 @@ def test_position_ids_agree_across_sinks_and_replay(spark, scratch):
 
     replay = spark.createDataFrame(rows, TOPIC_RECORD).select(envelopes.replay_ids().alias("id"), "timestamp")
     assert sorted((r.id, r.timestamp) for r in replay.collect()) == [(i, t) for i, t, _ in got[0]]
+
+
+def test_market_overview_after_restart(spark, scratch):
+    """Stopping between files neither loses nor repeats ticks, and late ones count."""
+    rows = tick_rows()
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    for end in (200, len(rows)):
+        write_in_files(spark, rows[:end] if end == 200 else rows[200:], os.path.join(src, str(end)), 2)
+        ticks = tick_stream(spark, os.path.join(src, "*", "*"), max_files_per_trigger=1)
+        jobs.start_market_overview(ticks, out, os.path.join(out, "checkpoint"), available_now=True).awaitTermination()
+    good = sorted((r for r in rows if r[1] is not None and r[1] == r[1] and r[2] and r[4]), key=lambda r: (r[4], r[0]))
+    begin = good[-1][4] - dt.timedelta(hours=24)
+    got = {r.base_currency: r for r in jobs.latest_overview(spark, out).collect()}
+    assert set(got) == {r[2] for r in good}
+    for symbol, row in got.items():
+        own = [(r[4], np.float64(np.float32(r[1]))) for r in good if r[2] == symbol]
+        recent, before = [p for t, p in own if t > begin], [p for t, p in own if t <= begin]
+        assert (row.last_price, row.high, row.low, row.ticks) == (own[-1][1], max(recent), min(recent), len(recent))
+        assert row.change == pytest.approx(own[-1][1] / before[-1] - 1)
