@@ -1,7 +1,7 @@
 """Secrets in documents, with a random forest that removes false positives.
 
 A candidate is a run of at least ``LEAST_LENGTH`` letters, digits and ``+/_=-`` in a
-word: a token or key, but just as well a checksum, a part of a link or a long
+word, which may hold many of them: a token or key, but just as well a checksum, a part of a link or a long
 name.  A random forest trained on labelled findings tells them apart by length,
 character transitions, dictionary coverage, the path the candidate stands in, and
 the neighbouring words.  All steps are DataFrame operations; each row is scanned
@@ -53,14 +53,24 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         F.col("_w").alias("here"), F.concat(pad, "_w").alias("before"), F.concat(pad, pad, "_w").alias("earlier"), F.slice("_w", 2, size).alias("after")
     )
     long = rows.select(*others, F.posexplode(around).alias("word", "_c")).where(F.length("_c.here") >= LEAST_LENGTH)
-    found = long.withColumn("candidate", F.regexp_extract("_c.here", _RUN, 0)).where("candidate != ''")
+    runs, gaps = F.regexp_extract_all("_c.here", F.lit(_RUN), F.lit(0)), F.split("_c.here", _RUN, -1)
+    parted = long.select(*others, "word", "_c", runs.alias("_runs"), gaps.alias("_gaps")).where(F.size("_runs") > 0)
+    # Names stand before their values, so the text between two candidates describes the later one.
+    # Only the outer candidates see the neighbouring words; each entry holds no more text than its own surroundings.
+    n = F.size("_runs")
+    first = F.concat_ws(" ", "_c.earlier", "_c.before", F.col("_gaps")[0])
+    last = F.concat_ws(" ", F.element_at("_gaps", -1), "_c.after")
+    entries = F.arrays_zip(
+        F.col("_runs").alias("run"), F.slice("_gaps", 1, n).alias("lead"), F.slice("_gaps", 2, n).alias("rest"),
+        F.concat(F.array(first), F.slice("_gaps", 2, n - 1)).alias("context"), F.concat(F.array_repeat(F.lit(""), n - 1), F.array(last)).alias("after"),
+    )
+    found = parted.select(*others, "word", F.explode(entries).alias("_e")).withColumn("candidate", F.col("_e.run"))
 
-    text, here = F.col("candidate"), F.col("_c.here")
+    text, context = F.col("candidate"), F.col("_e.context")
+    here = F.concat("_e.lead", text, "_e.rest")
     length = F.length(text).cast("double")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
-    lead, rest = (F.call_function("substring_index", here, text, F.lit(side)) for side in (1, -1))
-    context = F.concat_ws(" ", "_c.earlier", "_c.before", lead)
-    near = F.concat_ws(" ", context, F.regexp_replace(rest, _RUN, ""), "_c.after")
+    near = F.concat_ws(" ", context, "_e.after")
     return found.select(
         *others, "word", "candidate",
         length.alias("length"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import zlib
 
@@ -105,3 +106,23 @@ def test_secret_scan_tells_keys_from_checksums(spark):
     got = scan_secrets(docs, findings).collect()
     assert {(r["doc_id"], r["is_secret"]) for r in got} == {(i, i % 2 == 0) for i in range(40)}
     assert {r["length"] for r in got if r["is_secret"]} == {40}
+
+
+def test_secret_scan_judges_every_candidate_of_a_word(spark):
+    # Made-up findings and credentials.
+    rng = random.Random(3)
+
+    def value(n=24):
+        return "".join(rng.choices("ABCDEFGHabcdefgh0123456789", k=n))
+
+    names = ["id", "api_key", "id", "token"]
+    findings = spark.createDataFrame([(f'the "{names[i % 4]}":"{value()}" of it', i % 2 == 1) for i in range(400)], "text string, is_secret boolean")
+    plain, key, token = value(), value(), value()
+    texts = [f'{{"id":"{plain}","api_key":"{key}"}}', f'"api_key":"{key}","id":"{plain}","token":"{token}"', f"{key};{plain}&{key}"]
+    got = scan_secrets(documents(spark, texts_of=lambda _: texts), findings).collect()
+    name = {hashlib.sha256(v.encode()).hexdigest(): v for v in (plain, key, token)}
+    found = [sorted((name[r["candidate_sha256"]], r["is_secret"]) for r in got if r["doc_id"] == i) for i in range(3)]
+    assert found[0] == sorted([(plain, False), (key, True)])
+    assert found[1] == sorted([(plain, False), (key, True), (token, True)])
+    assert [v for v, _ in found[2]] == sorted([key, plain, key])
+    assert {(r["word"], r["length"]) for r in got} == {(0, 24)}
