@@ -12,7 +12,7 @@ import pytest
 from corpus import SCHEMA, documents, plain_words, texts
 
 from quotecast.llm.benchmark_leaks import find_leaks
-from quotecast.llm.license_notices import PHRASES, license_notices
+from quotecast.llm.license_notices import NOTICES, PHRASES, license_notices
 from quotecast.llm.token_counts import token_counts
 from quotecast.llm.web_archive import parse_record, read_archives, read_frames, write_archives
 
@@ -66,6 +66,30 @@ def test_license_phrases_equal_plain_search(spark):
     assert license_notices(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_altered_short_notices_are_found(spark):
+    want = [
+        ("This project is licensed under the MIT License", "mit"), ("Released under the terms of the MIT License", "mit"),
+        ("Licensed under the Apache License 2.0", "apache-2.0"), ("Licensed under Apache License, Version 2.0", "apache-2.0"),
+        ("licensed under a CC BY-NC 4.0 licence", "cc-by,cc-by-nc"),
+        # Other licenses, or too little of a notice.
+        ("released under the other license", ""), ("licensed under CC BY-NC-SA 4.0", "cc-by"), ("licensed under the apache license version 1.1", ""),
+        ("licensed under the GNU Lesser General Public License version 3", "gpl"), ("licensed under the GNU General Public License version 2", "gpl"),
+        ("the license of mit", ""), ("released one two three four under one two three four the one two three four mit license", ""),
+    ]
+    for label, notice, must in NOTICES:
+        words = notice.split()
+        if len(words) > 9:
+            continue
+        for i, word in enumerate(words):
+            want.append((" ".join(["so", *words[:i], "added", *words[i:], "end"]), label))
+            for put in ([], ["changed"]):
+                want.append((" ".join(["so", *words[:i], *put, *words[i + 1 :], "end"]), None if word in must.split() else label))
+    docs = documents(spark, texts_of=lambda _: [text for text, _ in want])
+    got = {r["doc_id"]: r["labels"] for r in license_notices(docs).collect()}
+    assert [(t, got[i]) for i, (t, _) in enumerate(want[:12])] == want[:12]
+    assert not [(t, label, got[i]) for i, (t, label) in enumerate(want[12:], 12) if label and label not in got[i].split(",")]
+
+
 @pytest.mark.parametrize("sizes", [{}, {"chunk": 300, "overlap": 40}, {"chunk": 900, "overlap": 16}])
 def test_token_counts_equal_whole_texts(spark, sizes):
     from tokenizers import Tokenizer
