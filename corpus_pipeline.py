@@ -16,7 +16,7 @@ from quotecast.llm.exact_duplicates import exact_duplicates
 from quotecast.llm.near_duplicates import near_duplicates
 from quotecast.llm.quality import drop_low_quality
 from quotecast.llm.source_mix import mix_sources
-from quotecast.llm.tables import without
+from quotecast.llm.tables import numbered, without
 from quotecast.sources.tables import materialize, read_table
 
 
@@ -41,9 +41,17 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the weighted mix takes, with the number of copies of each."""
-    taken = materialize(mix_sources(docs).where("copies > 0").select("doc_id", "copies"), "mix")
-    return docs.join(taken, "doc_id").select(*docs.columns, "copies")
+    """Documents that the weighted mix takes, with the number of copies of each.
+
+    The number is in ``copies``, or in ``mix_copies`` if the documents have such a column themselves.
+    """
+    name = "copies"
+    while name in {c.lower() for c in docs.columns}:
+        name = f"mix_{name}"
+    rows = numbered(docs)
+    mixed = mix_sources(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), carried=("row",))
+    taken = materialize(mixed.where("copies > 0").select("row", "copies"), "mix")
+    return rows.join(taken, "row").select("doc.*", F.col("copies").alias(name))
 
 
 STAGES = [

@@ -54,7 +54,7 @@ def source_targets(sized: DataFrame, weights=WEIGHTS) -> DataFrame:
 
 
 def _with_share(item: Column, share: Column) -> Column:
-    return F.struct(item["doc_id"].alias("doc_id"), item["size"].alias("size"), share.alias("share"), item["chance"].alias("chance"))
+    return F.struct(item["id"].alias("id"), item["size"].alias("size"), share.alias("share"), item["chance"].alias("chance"))
 
 
 def _exchange(state: Column, b: Column) -> Column:
@@ -83,11 +83,11 @@ def _exchange(state: Column, b: Column) -> Column:
 
 def _reduce_blocks(items: DataFrame, level: int) -> DataFrame:
     """Settle all documents of a block but one; ``blocks`` is how many its source has at this level."""
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(level)), F.lit(1 << 40)) / float(1 << 40)
-    block = F.pmod(F.xxhash64("doc_id", F.lit(-level - 1)), F.col("blocks"))
-    item = F.struct("doc_id", "size", "share", chance.alias("chance"))
+    chance = F.pmod(F.xxhash64("id.doc_id", F.lit(level)), F.lit(1 << 40)) / float(1 << 40)
+    block = F.pmod(F.xxhash64("id.doc_id", F.lit(-level - 1)), F.col("blocks"))
+    item = F.struct("id", "size", "share", chance.alias("chance"))
     # Large documents meet first, so that the one left open tends to be small.
-    queue = F.array_sort(F.collect_list(F.struct((-F.col("size")).alias("order"), "doc_id", item.alias("item"))))
+    queue = F.array_sort(F.collect_list(F.struct((-F.col("size")).alias("order"), "id", item.alias("item"))))
     grouped = items.groupBy("rank", "blocks", block.alias("block")).agg(queue.alias("queue"))
     first = F.col("queue")[0]["item"]
     start = F.struct(first.alias("open"), F.filter(F.array(first), lambda _: F.lit(False)).alias("done"))
@@ -99,45 +99,45 @@ def _reduce_blocks(items: DataFrame, level: int) -> DataFrame:
             F.array(F.struct(F.col("end.open").alias("item"), F.lit(True).alias("open"))),
         )).alias("row"),
     )
-    return rows.select("rank", "blocks", "row.item.doc_id", "row.item.size", "row.item.share", "row.open")
+    return rows.select("rank", "blocks", "row.item.id", "row.item.size", "row.item.share", "row.open")
 
 
-def mix_sources(docs: DataFrame, weights=WEIGHTS) -> DataFrame:
+def mix_sources(docs: DataFrame, weights=WEIGHTS, carried: tuple[str, ...] = ()) -> DataFrame:
     """How many words of every document of ``docs`` (``doc_id``, ``text``, ``source``) a weighted mix takes.
 
-    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` of its
+    Returns ``doc_id``, the ``carried`` columns, ``size`` (words), ``source_size``, ``target`` of its
     source, ``taken`` (words with repeats) and ``copies``, one row per input row.
     A null or blank text has size 0, takes nothing and has no copies.  A null
     source is a source of its own.  Rows that repeat a ``doc_id`` are rounded
     separately, null ids too.  An empty table gives no rows.
     """
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = materialize(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    sized = materialize(docs.select(F.struct("doc_id", *carried).alias("id"), "source", size.alias("size")), "sizes")
     sources = materialize(source_targets(sized, weights), "targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = sources.select(
         F.col("source").alias("mixed_source"), "rank", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("share"),
         F.ceil(F.col("n_docs") / FAN_IN).alias("blocks"),
     )
-    rows = sized.join(plan, F.col("source").eqNullSafe(F.col("mixed_source"))).select("doc_id", "size", "rank", "share", "blocks")
+    rows = sized.join(plan, F.col("source").eqNullSafe(F.col("mixed_source"))).select("id", "size", "rank", "share", "blocks")
     rounding = (F.col("size") > 0) & (F.col("share") > 0)
-    settled = rows.where(~rounding).select("rank", "doc_id", "size", F.lit(0.0).alias("share"))
+    settled = rows.where(~rounding).select("rank", "id", "size", F.lit(0.0).alias("share"))
     items = rows.where(rounding).withColumn("size", F.col("size").cast("double"))
     blocks = sources.agg(F.max(F.ceil(F.col("n_docs") / FAN_IN))).first()[0] or 0
     level = 0
     while blocks:
         done = materialize(_reduce_blocks(items, level), "rounded")
-        settled = settled.unionByName(done.where("not open").select("rank", "doc_id", F.col("size").cast("long").alias("size"), "share"))
-        items = done.where("open").select("doc_id", "size", "rank", "share", F.ceil(F.col("blocks") / FAN_IN).alias("blocks"))
+        settled = settled.unionByName(done.where("not open").select("rank", "id", F.col("size").cast("long").alias("size"), "share"))
+        items = done.where("open").select("id", "size", "rank", "share", F.ceil(F.col("blocks") / FAN_IN).alias("blocks"))
         if blocks == 1:
-            last = items.select("rank", "doc_id", F.col("size").cast("long").alias("size"), F.round("share").alias("share"))
+            last = items.select("rank", "id", F.col("size").cast("long").alias("size"), F.round("share").alias("share"))
             settled = settled.unionByName(last)
             break
         blocks, level = -(-blocks // FAN_IN), level + 1
     counts = sources.select("rank", "source_size", "target", F.floor(rate).alias("whole"))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("share").cast("long")).otherwise(0).cast("long")
     return settled.join(counts, "rank").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies")
+        "id.*", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies")
     )
 
 

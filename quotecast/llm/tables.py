@@ -17,6 +17,14 @@ def id_list(ids: DataFrame, name: str = "ids") -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``doc``, with a number ``row`` of its own; written once, so that the numbers stay.
+
+    Ids may be null or repeated, so they can't tell rows apart.
+    """
+    return materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+
+
 def sample_ids(ids: DataFrame, most: int) -> DataFrame:
     """At most ``most`` ids in the order of a hash of them, for broadcast."""
     name = ids.columns[0]
