@@ -16,7 +16,7 @@ from quotecast.llm.exact_duplicates import exact_duplicates
 from quotecast.llm.near_duplicates import near_duplicates
 from quotecast.llm.quality import drop_low_quality
 from quotecast.llm.source_mix import mix_sources
-from quotecast.llm.tables import numbered, without
+from quotecast.llm.tables import id_list, numbered, without
 from quotecast.sources.tables import materialize, read_table
 
 
@@ -26,8 +26,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with the same text."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    """One document of each group with the same text, also where ids are null or repeated."""
+    rows = numbered(docs)
+    # Among rows with the largest id of a group, the row number decides.
+    copies = exact_duplicates(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text")).where("not kept")
+    return rows.join(id_list(copies.select("doc_id.row"), "copies"), "row", "left_anti").select("doc.*")
 
 
 def keep_one_variant(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
