@@ -130,7 +130,10 @@ def _ratio(category: str):
 
 
 def telling_words(labelled: DataFrame, categories: list[str]) -> np.ndarray:
-    """Sorted hashes of the words whose presence goes with a label, over all labelled documents."""
+    """Sorted hashes of the words whose presence goes with a label, over all labelled documents.
+
+    Each category has its own ``MOST_WORDS`` places, so that its words don't compete with those of others.
+    """
     totals = labelled.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(f"all_{c}") for c in categories],
         *[F.count(c).cast("double").alias(f"docs_{c}") for c in categories],
@@ -140,9 +143,13 @@ def telling_words(labelled: DataFrame, categories: list[str]) -> np.ndarray:
         *[F.count(c).cast("double").alias(f"known_{c}") for c in categories],
         F.count("*").alias("n"),
     ).where(F.col("n") >= LEAST_DOCUMENTS)
-    rated = counts.withColumns({k: F.lit(v) for k, v in totals.items()}).select("word", F.greatest(F.lit(0.0), *[_ratio(c) for c in categories]).alias("ratio"))
-    best = rated.where(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("ratio"), "word").limit(MOST_WORDS)
-    return np.sort(np.array([r["word"] for r in best.collect()], dtype=np.int64).view(np.uint64))
+    ratios = counts.withColumns({k: F.lit(v) for k, v in totals.items()}).select("word", *[_ratio(c).alias(f"ratio_{c}") for c in categories])
+    rated = materialize(ratios.where(F.greatest(F.lit(0.0), *[f"ratio_{c}" for c in categories]) >= LEAST_RATIO), "rated-words")
+    best: set[int] = set()
+    for c in categories:
+        own = rated.where(F.col(f"ratio_{c}") >= LEAST_RATIO).orderBy(F.desc(f"ratio_{c}"), "word").limit(MOST_WORDS)
+        best.update(r["word"] for r in own.select("word").collect())
+    return np.sort(np.array(list(best), dtype=np.int64).view(np.uint64))
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> tuple[np.ndarray, list[Link]]:
@@ -151,7 +158,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> tu
     kinds = ", ".join(f"{c} int" for c in categories)
     labelled = materialize(texts.mapInArrow(_distinct_words, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {kinds}, words array<long>"), "labelled-words")
     known = telling_words(labelled, categories)
-    # The word list is at most MOST_WORDS long.
+    # The word list has at most MOST_WORDS words a category.
     few = F.array_intersect("words", F.lit(known.view(np.int64).tolist()) if len(known) else F.array().cast("array<bigint>"))
     examples = labelled.join(sample_ids(labelled.select("doc_id"), MOST_EXAMPLES), "doc_id", "left_semi")
     sample = sorted(examples.select("doc_id", *categories, few.alias("words")).collect())

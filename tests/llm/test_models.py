@@ -9,10 +9,11 @@ import zlib
 import pytest
 from corpus import SCHEMA, documents, split_words
 
+from quotecast.llm import toxicity
 from quotecast.llm.quality import quality_scores
 from quotecast.llm.secrets import scan_secrets
 from quotecast.llm.source_mix import mix_sources
-from quotecast.llm.toxicity import toxicity_scores
+from quotecast.llm.toxicity import telling_words, toxicity_scores
 
 
 def plain_targets(sizes, weights=(5, 2, 1)):
@@ -93,6 +94,14 @@ def test_models_without_labels_or_documents(spark):
     assert quality_scores(spark.createDataFrame([], SCHEMA), labels).count() == 0
 
 
+def test_telling_words_are_chosen_for_each_category(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MOST_WORDS", 3)
+    # Five words go with junk, and more strongly than the one that goes with toxic.
+    rows = [(int(i < 50), int(i % 10 == 0), [1, 2, 3, 4, 5] * (i < 50) + [99] * (i % 10 == 0)) for i in range(100)]
+    labelled = spark.createDataFrame(rows, "junk int, toxic int, words array<long>")
+    assert telling_words(labelled, ["junk", "toxic"]).tolist() == [1, 2, 3, 99]
+
+
 def test_secret_scan_tells_keys_from_checksums(spark):
     rng = random.Random(2)
 
