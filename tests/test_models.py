@@ -182,6 +182,16 @@ def test_lstm_training_beats_persistence_bound(spark):
     assert error(row) < error(untrained)
 
 
+def test_lstm_training_goes_on_while_the_error_falls(spark):
+    values = [0.3]
+    while len(values) < 200:
+        values.append(3.8 * values[-1] * (1 - values[-1]))
+    windows = lstm.training_windows(hourly(spark, {"AAA": values}))
+    scored = windows.withColumn("train", ~F.col("train"))
+    few, whole = (lstm.holdout_scores(scored, m).first().model_mse for m in (lstm.train_models(windows, passes=4), lstm.train_models(windows)))
+    assert whole < (1 - lstm.TOLERANCE) * few
+
+
 def test_lstm_gradient_matches_differences():
     rng = np.random.default_rng(0)
     windows, target = rng.random((7, 10)), rng.random(7)
