@@ -60,6 +60,18 @@ def live_ticks(
     return envelopes.messages_to_ticks(decoded, ids, times)
 
 
+def print_batch(batch: DataFrame, _: int) -> None:
+    """Show the first rows of a micro-batch, after computing all of it.
+
+    A stream that keeps state must compute every partition of a micro-batch, and
+    showing a few rows alone would stop early.
+    """
+    batch.persist()
+    batch.count()
+    batch.show(20, truncate=False)
+    batch.unpersist()
+
+
 def start_ingest(
     records: DataFrame,
     table: str,
@@ -82,7 +94,7 @@ def start_ingest(
     if console:
         rows.printSchema()
         queries.append(
-            _trigger(rows.writeStream.foreachBatch(lambda batch, _: batch.show(20, truncate=False)), available_now)
+            _trigger(rows.writeStream.foreachBatch(print_batch), available_now)
             .option("checkpointLocation", os.path.join(checkpoint, "console"))
             .start()
         )

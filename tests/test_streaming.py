@@ -103,7 +103,7 @@ def test_live_tables_equal_batch_after_restart(spark, scratch):
         assert avgs[k].ema == pytest.approx(w.ema, rel=1e-12)
 
 
-def test_ingest_and_archive_resume_without_loss_or_repeats(spark, scratch):
+def test_ingest_and_archive_resume_without_loss_or_repeats(spark, scratch, capfd):
     values = [
         '{"data": {"amount": "1.5", "base": "KRN", "currency": "USD"}}',
         "not json",
@@ -120,7 +120,7 @@ def test_ingest_and_archive_resume_without_loss_or_repeats(spark, scratch):
 
     def run():
         recs = topic_stream(spark, stream_folder(src), max_files_per_trigger=1)
-        for q in jobs.start_ingest(recs, table, os.path.join(cp, "ingest"), console=False, available_now=True):
+        for q in jobs.start_ingest(recs, table, os.path.join(cp, "ingest"), available_now=True):
             q.awaitTermination()
         jobs.start_archive(recs, archive, os.path.join(cp, "archive"), available_now=True).awaitTermination()
 
@@ -130,6 +130,8 @@ def test_ingest_and_archive_resume_without_loss_or_repeats(spark, scratch):
     ticks = tick_table.read_ticks(spark, table).collect()
     assert len(ticks) == len(values)
     assert len({r.id for r in ticks}) == len(values)
+    printed = capfd.readouterr().out
+    assert printed.count("|KRN") == 5 and printed.count("|VEX") == 5
     arch = spark.read.parquet(archive).collect()
     assert sorted(r.offset for r in arch) == list(range(len(values)))
     assert {r.offset: r.value for r in arch}[2] is None
