@@ -279,7 +279,7 @@ def _search_pass(index: DataFrame, queries: DataFrame, documents: int, words: in
     for t, df in set(zip(term.tolist(), rows["df"].to_pylist())):
         weights[t] = math.floor(1000 * math.log((2 * documents + 2) / (2 * df + 1)))
     order = np.argsort(item, kind="stable")
-    terms_of = np.split(term[order], np.flatnonzero(np.diff(item[order])) + 1)
+    terms_of = np.split(term[order], np.flatnonzero(np.diff(item[order])) + 1)[: len(items.dictionary)]
     shared = spark.sparkContext.broadcast((weights, terms_of))
     numbers = spark.createDataFrame(pa.table([terms.dictionary, pa.array(np.arange(len(weights)))], ["term", "number"]))
     wanted = index.join(F.broadcast(numbers), "term").select("shard", "number", "df", "firsts", "most", "ends", "data", "ids", "lengths")
