@@ -36,6 +36,7 @@ BEST = 10
 TERMS_PER_PASS = 1_000_000
 # Shards whose results are merged at first; these results are merged afterwards.
 _MERGED = 1000
+_MOST_TASKS = 10_000
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _LISTS = "firsts array<int>, most array<int>, ends array<int>, data binary"
@@ -269,7 +270,7 @@ def _ranked(found: DataFrame, best: int, *keys: str) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
 
 
-def _search_pass(index: DataFrame, queries: DataFrame, documents: int, words: int, best: int) -> DataFrame:
+def _search_pass(index: DataFrame, queries: DataFrame, documents: int, words: int, shards: int, best: int) -> DataFrame:
     """Best documents of the queries given as ``item_id``, ``term``, ``df``, which fit in memory."""
     spark = index.sparkSession
     rows = queries.toArrow().combine_chunks()
@@ -287,7 +288,9 @@ def _search_pass(index: DataFrame, queries: DataFrame, documents: int, words: in
         "shard", F.lit(None).cast("long").alias("number"), "df", "firsts", "most", "ends", "data", "ids", "lengths"
     )
     kind = index.schema["ids"].dataType.elementType.simpleString()
-    found = own.unionByName(wanted).groupBy("shard").applyInArrow(
+    # A shard is little data but much work, so tasks aren't formed by their size.
+    dealt = own.unionByName(wanted).repartition(min(shards, _MOST_TASKS), "shard")
+    found = dealt.groupBy("shard").applyInArrow(
         _search(shared, documents, words, best), f"shard long, query long, doc_id {kind}, score long"
     )
     merged = _ranked(found.withColumn("shard", F.col("shard") % _MERGED), best, "query", "shard")
@@ -307,7 +310,8 @@ def search(index: DataFrame, queries: DataFrame, best: int = BEST, terms_per_pas
     score above 0; equal scores rank by ascending ``doc_id``, null last.  Rows that share an
     ``item_id`` are one item with the terms of all.  Items without a known term have no rows.
     """
-    totals = index.where("term is null").agg(F.sum("df"), F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()
+    size = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)
+    totals = index.where("term is null").agg(F.sum("df"), F.sum(size), F.count("*")).first()
     folded = F.translate(F.col("text").cast("string"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     terms = queries.select("item_id", F.explode(F.regexp_extract_all(folded, F.lit(TERM), F.lit(0))).alias("term")).distinct()
     terms = materialize(terms, "query-terms")
