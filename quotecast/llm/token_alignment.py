@@ -21,16 +21,20 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotecast.sources.tables import materialize, read_table
 
-BLOCK_CHARS = 1 << 24
+# Distinct segments and their tokens stay in memory for one block at a time.
+BLOCK_CHARS = 1 << 22
+_ALIGNED_AT_ONCE = 1 << 14
 _PIECE_CHARS = 1 << 20
 _SEGMENT_END = re.compile(r"(?<=\S) (?=\S)")
 _SEPARATORS = ",|;\n"
@@ -72,6 +76,7 @@ class TokenizerPair:
         self.bytes_b = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self.sizes_a, self.sizes_b = (np.array([len(x) for x in known], dtype=np.int64) for known in (self.bytes_a, self.bytes_b))
         size = max(len(self.bytes_a), len(self.bytes_b))
         self.names = [[f"{i}{mark}" for i in range(size)] for mark in _SEPARATORS]
 
@@ -113,37 +118,45 @@ def last_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
 
 
 class _Segments:
-    """Aligned distinct segments: token, group and link numbers, group texts and links."""
+    """Aligned distinct segments: tokens, links and group texts of each."""
 
     def __init__(self, pair: TokenizerPair, segments: list[str]):
-        ids_a, ids_b, self.same = pair.encode(segments)
-        for i in np.flatnonzero(~self.same).tolist():
+        parts = [self._align(pair, segments[at : at + _ALIGNED_AT_ONCE]) for at in range(0, len(segments), _ALIGNED_AT_ONCE)]
+        self.texts = [text for *_, texts in parts for text in texts]
+        none = np.empty(0, dtype=np.int64)
+        self.same, self.n_a, self.n_b, self.links, self.codes = (
+            np.concatenate([p[i] for p in parts]) if parts else none for i in range(5)
+        )
+        self.starts = np.concatenate([[0], np.cumsum(self.links)])
+
+    def _align(self, pair: TokenizerPair, segments: list[str]) -> tuple:
+        ids_a, ids_b, same = pair.encode(segments)
+        for i in np.flatnonzero(~same).tolist():
             ids_a[i], ids_b[i] = [], []
-        self.n_a = np.array([len(x) for x in ids_a], dtype=np.int64)
-        self.n_b = np.array([len(x) for x in ids_b], dtype=np.int64)
-        a = np.fromiter((i for x in ids_a for i in x), np.int64, self.n_a.sum())
-        b = np.fromiter((i for x in ids_b for i in x), np.int64, self.n_b.sum())
+        n_a = np.array([len(x) for x in ids_a], dtype=np.int64)
+        n_b = np.array([len(x) for x in ids_b], dtype=np.int64)
+        a = np.fromiter(chain.from_iterable(ids_a), np.int64, n_a.sum())
+        b = np.fromiter(chain.from_iterable(ids_b), np.int64, n_b.sum())
         if not len(a):
-            self.texts, self.codes, self.starts = [""] * len(segments), a, np.zeros(len(segments) + 1, np.int64)
-            return
-        ends_a = np.cumsum(np.array([len(x) for x in pair.bytes_a], dtype=np.int64)[a])
-        ends_b = np.cumsum(np.array([len(x) for x in pair.bytes_b], dtype=np.int64)[b])
+            return same, n_a, n_b, n_a, a, [""] * len(segments)
+        ends_a, ends_b = np.cumsum(pair.sizes_a[a]), np.cumsum(pair.sizes_b[b])
         last = last_tokens(ends_a, ends_b)
         roots = np.unique(last)
         # Tokens whose ranges end together: the last ones of each group.
-        self.codes = (a[roots] << _B_BITS) | b[np.searchsorted(ends_b, ends_a[roots])]
-        self.starts = np.searchsorted(roots, np.concatenate([[0], np.cumsum(self.n_a)]))
-        self.texts = self._group_texts(pair, a, b, np.searchsorted(roots, last))
+        codes = (a[roots] << _B_BITS) | b[np.searchsorted(ends_b, ends_a[roots])]
+        links = np.diff(np.searchsorted(roots, np.concatenate([[0], np.cumsum(n_a)])))
+        return same, n_a, n_b, links, codes, self._group_texts(pair, a, b, np.searchsorted(roots, last), n_a + n_b)
 
-    def _group_texts(self, pair: TokenizerPair, a: np.ndarray, b: np.ndarray, groups: np.ndarray) -> list[str]:
+    @staticmethod
+    def _group_texts(pair: TokenizerPair, a: np.ndarray, b: np.ndarray, groups: np.ndarray, sizes: np.ndarray) -> list[str]:
         """Per segment, the ids of its groups as text: ``a1,a2|b1;a3|b2,b3``."""
         order = np.argsort(groups * 2 + (np.arange(len(groups)) >= len(a)), kind="stable")
         group, side = groups[order], order >= len(a)
         mark = np.zeros(len(order), dtype=np.int64)
         mark[:-1][side[1:] > side[:-1]] = 1
         mark[:-1][group[1:] != group[:-1]] = 2
-        filled = self.n_a > 0
-        mark[np.cumsum((self.n_a + self.n_b)[filled]) - 1] = 3
+        filled = sizes > 0
+        mark[np.cumsum(sizes[filled]) - 1] = 3
         names, ids = pair.names, np.concatenate([a, b])[order]
         lines = "".join([names[m][i] for m, i in zip(mark.tolist(), ids.tolist())]).split("\n")
         out = [""] * len(filled)
@@ -173,14 +186,13 @@ def _align_block(pair: TokenizerPair, block: int, ids: pa.Array, texts: list[str
     numbers: dict[str, int] = {}
     held = [array("I", (numbers.setdefault(s, len(numbers)) for s in text_segments(t)) if t else ()) for t in texts]
     known = _Segments(pair, list(numbers))
-    links = np.diff(known.starts)
     uses = np.zeros(len(numbers), dtype=np.int64)
     counts, digests, kept = [], [], []
     for own in held:
         own = np.frombuffer(own, dtype=np.uint32) if own else np.empty(0, np.uint32)
         if not known.same[own].all():
             own = own[:0]
-        counts.append([int(x[own].sum()) for x in (known.n_a, known.n_b, links, links)])
+        counts.append([int(x[own].sum()) for x in (known.n_a, known.n_b, known.links, known.links)])
         digest = hashlib.sha256()
         for at in range(0, len(own), _PIECE_CHARS):
             part = ";".join([known.texts[i] for i in own[at : at + _PIECE_CHARS].tolist()])
@@ -203,7 +215,7 @@ def _align(definition, model):
         pair = _pair(definition.value, model.value)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            sizes = np.cumsum([len(t) if t else 0 for t in batch.column(1).to_pylist()]) if batch.num_rows else []
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
             at = 0
             while at < batch.num_rows:
                 full = np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BLOCK_CHARS, side="right")
