@@ -19,9 +19,9 @@ import hashlib
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 
 from quotecast.sources.tables import materialize, read_table
 
-# Distinct segments and their tokens stay in memory for one block at a time.
-BLOCK_CHARS = 1 << 22
+# Texts of one block share a list of links.  Aligned segments stay in memory until there are too many.
+BLOCK_CHARS = 1 << 21
+KNOWN_SEGMENTS = 200_000
 _ALIGNED_AT_ONCE = 1 << 14
 _PIECE_CHARS = 1 << 20
 _SEGMENT_END = re.compile(r"(?<=\S) (?=\S)")
@@ -80,17 +81,19 @@ class TokenizerPair:
         size = max(len(self.bytes_a), len(self.bytes_b))
         self.names = [[f"{i}{mark}" for i in range(size)] for mark in _SEPARATORS]
 
+    def _same(self, ids_a: Iterable[int], ids_b: Iterable[int], text: str) -> bool:
+        """Whether the tokens of both sides give back ``text``."""
+        want = text.encode()
+        return b"".join(map(self.bytes_a.__getitem__, ids_a)) == want == b"".join(map(self.bytes_b.__getitem__, ids_b))
+
     def encode(self, segments: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
         """Tokens of every segment with a space before it, and whether both sides give back its bytes."""
         ids_a = [e.ids for e in self.a.encode_batch_fast([" " + s for s in segments], add_special_tokens=False)]
         ids_b = self.b.encode(segments, num_threads=1) if segments else []
         same = np.ones(len(segments), dtype=bool)
-        for i, segment in enumerate(segments):
-            want = b" " + segment.encode()
-            same[i] = (
-                b"".join(map(self.bytes_a.__getitem__, ids_a[i])) == want
-                and b"".join(map(self.bytes_b.__getitem__, ids_b[i])) == want
-            )
+        if segments and not self._same(chain.from_iterable(ids_a), chain.from_iterable(ids_b), " " + " ".join(segments)):
+            for i, segment in enumerate(segments):
+                same[i] = self._same(ids_a[i], ids_b[i], " " + segment)
         return ids_a, ids_b, same
 
 
@@ -117,17 +120,40 @@ def last_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
         to = farther
 
 
-class _Segments:
-    """Aligned distinct segments: tokens, links and group texts of each."""
+class _Segments(dict):
+    """Numbers of distinct segments, with the tokens, links and group texts of each."""
+
+    def __init__(self, pair: TokenizerPair):
+        super().__init__()
+        self.pair, self.texts = pair, []
+        self.same = np.empty(0, dtype=bool)
+        self.n_a, self.n_b, self.links, self.codes = (np.empty(0, dtype=np.int64) for _ in range(4))
+
+    def __missing__(self, segment: str) -> int:
+        self[segment] = number = len(self)
+        return number
+
+    def numbers(self, text: str | None) -> array:
+        """The numbers of the segments of ``text``, new ones included."""
+        out = array("I")
+        for piece in text_pieces(text or ""):
+            out.extend(map(self.__getitem__, _SEGMENT_END.split(piece)))
+        return out
 
-    def __init__(self, pair: TokenizerPair, segments: list[str]):
-        parts = [self._align(pair, segments[at : at + _ALIGNED_AT_ONCE]) for at in range(0, len(segments), _ALIGNED_AT_ONCE)]
-        self.texts = [text for *_, texts in parts for text in texts]
-        none = np.empty(0, dtype=np.int64)
-        self.same, self.n_a, self.n_b, self.links, self.codes = (
-            np.concatenate([p[i] for p in parts]) if parts else none for i in range(5)
-        )
-        self.starts = np.concatenate([[0], np.cumsum(self.links)])
+    def align(self) -> None:
+        """Encode and align the segments that got their numbers since the last call."""
+        new = list(islice(self, len(self.texts), None))
+        parts = [self._align(self.pair, new[at : at + _ALIGNED_AT_ONCE]) for at in range(0, len(new), _ALIGNED_AT_ONCE)]
+        for i, name in enumerate(("same", "n_a", "n_b", "links", "codes")):
+            setattr(self, name, np.concatenate([getattr(self, name), *(p[i] for p in parts)]))
+        for *_, texts in parts:
+            self.texts += texts
+
+    def links_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The links of the given segments, one after the other."""
+        sizes = self.links[numbers]
+        firsts = (np.cumsum(self.links) - self.links)[numbers]
+        return self.codes[np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
     def _align(self, pair: TokenizerPair, segments: list[str]) -> tuple:
         ids_a, ids_b, same = pair.encode(segments)
@@ -165,55 +191,62 @@ class _Segments:
         return out
 
 
-def text_segments(text: str) -> Iterator[str]:
-    """The segments of ``text``, each without the space before it."""
+def text_pieces(text: str) -> Iterator[str]:
+    """``text`` in pieces of about ``_PIECE_CHARS`` that end where a segment ends, without the spaces between; nothing if empty."""
     at = 0
     while len(text) - at > 2 * _PIECE_CHARS:
         cut = _SEGMENT_END.search(text, at + _PIECE_CHARS)
         if cut is None:
             break
-        yield from _SEGMENT_END.split(text[at : cut.start()])
+        yield text[at : cut.start()]
         at = cut.end()
-    yield from _SEGMENT_END.split(text[at:] if at else text)
+    if text:
+        yield text[at:]
 
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
-def _align_block(pair: TokenizerPair, block: int, ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
-    """One row per document, then one with the block's links per segment and the uses of each segment."""
-    numbers: dict[str, int] = {}
-    held = [array("I", (numbers.setdefault(s, len(numbers)) for s in text_segments(t)) if t else ()) for t in texts]
-    known = _Segments(pair, list(numbers))
-    uses = np.zeros(len(numbers), dtype=np.int64)
-    counts, digests, kept = [], [], []
-    for own in held:
-        own = np.frombuffer(own, dtype=np.uint32) if own else np.empty(0, np.uint32)
-        if not known.same[own].all():
-            own = own[:0]
-        counts.append([int(x[own].sum()) for x in (known.n_a, known.n_b, known.links, known.links)])
+def _align_block(known: _Segments, block: int, ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
+    """One row per document, with the places of its links among the block's distinct ones; then a row with these."""
+    held = [known.numbers(t) for t in texts]
+    known.align()
+    sizes = np.array([len(own) for own in held])
+    flat = np.concatenate([np.frombuffer(own, np.uint32) if own else np.empty(0, np.uint32) for own in held])
+    ends = np.cumsum(sizes)
+
+    def per_text(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        total = np.append(0, np.cumsum(values))
+        return np.diff(total[ends], prepend=0)
+
+    # One segment that doesn't come back as it was takes the tokens of the whole text away.
+    whole = per_text(~known.same[flat], ends) == 0
+    flat, sizes = flat[np.repeat(whole, sizes)], np.where(whole, sizes, 0)
+    ends = np.cumsum(sizes)
+    n_a, n_b, links = (per_text(values[flat], ends) for values in (known.n_a, known.n_b, known.links))
+    codes, places, uses = np.unique(known.links_of(flat), return_inverse=True, return_counts=True)
+    places = places.astype(np.uint32)
+
+    digests, kept = [], []
+    for end, size, last, n in zip(ends.tolist(), sizes.tolist(), np.cumsum(links).tolist(), links.tolist()):
         digest = hashlib.sha256()
-        for at in range(0, len(own), _PIECE_CHARS):
-            part = ";".join([known.texts[i] for i in own[at : at + _PIECE_CHARS].tolist()])
-            digest.update((";" + part if at else part).encode())
-        digests.append(digest.hexdigest() if len(own) else "")
-        np.add.at(uses, own, 1)
-        kept.append(own.tobytes())
-    n = len(texts)
-    columns = [pa.array([block] * (n + 1), pa.int64()), pa.concat_arrays([ids, pa.nulls(1, ids.type)])]
-    columns += [pa.array([row[i] for row in counts] + [None], pa.int64()) for i in range(4)]
+        for at in range(end - size, end, _PIECE_CHARS):
+            part = ";".join([known.texts[i] for i in flat[at : min(end, at + _PIECE_CHARS)].tolist()])
+            digest.update((part if at == end - size else ";" + part).encode())
+        digests.append(digest.hexdigest() if size else "")
+        kept.append(places[last - n : last].tobytes())
+    columns = [pa.array(np.full(len(texts) + 1, block, dtype=np.int64)), pa.concat_arrays([ids, pa.nulls(1, ids.type)])]
+    columns += [pa.array([*values.tolist(), None], pa.int64()) for values in (n_a, n_b, links, links)]
     columns += [pa.array([*digests, None], pa.string()), pa.array([*kept, None], pa.binary())]
-    columns += [pa.array([None] * n + [x.astype(np.int64).tobytes()], pa.binary()) for x in (known.codes, known.starts, uses)]
-    return pa.RecordBatch.from_arrays(
-        columns, ["block", "doc_id", *_COUNTS, "groups_sha256", "segments", "codes", "starts", "uses"]
-    )
+    columns += [pa.array([None] * len(texts) + [values], pa.list_(pa.int64())) for values in (codes, uses)]
+    return pa.RecordBatch.from_arrays(columns, ["block", "doc_id", *_COUNTS, "groups_sha256", "links", "codes", "uses"])
 
 
 def _align(definition, model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pair(definition.value, model.value)
-        block = TaskContext.get().partitionId() << 32
+        known, block = _Segments(pair), TaskContext.get().partitionId() << 32
         for batch in batches:
             sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
             at = 0
@@ -221,45 +254,22 @@ def _align(definition, model):
                 full = np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BLOCK_CHARS, side="right")
                 end = max(int(full), at + 1)
                 part = batch.slice(at, end - at)
-                yield _align_block(pair, block, part.column(0), part.column(1).to_pylist())
+                yield _align_block(known, block, part.column(0), part.column(1).to_pylist())
                 at, block = end, block + 1
+                if len(known) > KNOWN_SEGMENTS:
+                    known = _Segments(pair)
 
     return run
 
 
-def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct links of every block with their number."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            codes, starts, uses = (np.frombuffer(row[c], np.int64) for c in ("codes", "starts", "uses"))
-            distinct, place = np.unique(codes, return_inverse=True)
-            n = np.zeros(len(distinct), dtype=np.int64)
-            np.add.at(n, place, np.repeat(uses, np.diff(starts)))
-            used = n > 0
-            block = pa.array(np.full(used.sum(), row["block"], dtype=np.int64))
-            yield pa.RecordBatch.from_arrays([block, pa.array(distinct[used]), pa.array(n[used])], ["block", "code", "n"])
-
-
 def _score(documents: pa.Table, counts: pa.Table) -> pa.Table:
     """Per document of a block, its links that are the best of their ``b`` token, and the sum of all their counts."""
-    owner = documents.filter(documents["codes"].is_valid())
-    documents = documents.filter(documents["codes"].is_null())
-    codes, starts = (np.frombuffer(owner[c][0].as_py(), np.int64) for c in ("codes", "starts"))
     order = np.argsort(counts["code"].to_numpy())
-    known = counts["code"].to_numpy()[order]
-    sums = []
-    for name in ("best", "count"):
-        value = np.zeros(len(codes) + 1, dtype=np.int64)
-        if len(known):
-            place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-            # Segments only of texts without tokens have links that nothing counts.
-            value[1:] = np.where(known[place] == codes, counts[name].to_numpy()[order][place], 0)
-        total = np.cumsum(value)
-        sums.append(total[starts[1:]] - total[starts[:-1]])
-    held = [np.frombuffer(s, np.uint32) for s in documents["segments"].to_pylist()]
+    held = [np.frombuffer(places, np.uint32) for places in documents["links"].to_pylist()]
     out = documents.select(["doc_id", *_COUNTS, "groups_sha256"])
-    for name, per_segment in zip(("n_best", "count_sum"), sums):
-        out = out.append_column(name, pa.array([int(per_segment[own].sum()) for own in held], pa.int64()))
+    for name, column in (("n_best", "best"), ("count_sum", "count")):
+        values = counts[column].to_numpy()[order]
+        out = out.append_column(name, pa.array([int(values[own].sum()) for own in held], pa.int64()))
     return out
 
 
@@ -289,24 +299,23 @@ def align_tokens(docs: DataFrame, byte_bpe_file: str, sentencepiece_file: str) -
     aligned = materialize(
         docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
             _align(definition, model),
-            f"block long, doc_id {kind}, {_DOCUMENT}, segments binary, codes binary, starts binary, uses binary",
+            f"block long, doc_id {kind}, {_DOCUMENT}, links binary, codes array<long>, uses array<long>",
         ),
         "aligned",
     )
-    links = materialize(
-        aligned.where("codes is not null").select("block", "codes", "starts", "uses").mapInArrow(_block_links, "block long, code long, n long"),
-        "links",
-    )
+    links = aligned.where("codes is not null").select("block", F.explode(F.arrays_zip("codes", "uses")).alias("link"))
+    links = links.select(F.col("block").alias("of_block"), F.col("link.codes").alias("code"), F.col("link.uses").alias("n"))
     counts = links.groupBy("code").agg(F.sum("n").alias("count")).withColumn("b", F.col("code").bitwiseAND((1 << _B_BITS) - 1))
     counts = materialize(counts, "link-counts")
     # One row per id of the second vocabulary, whatever the size of the corpus.
     highest = F.broadcast(counts.groupBy("b").agg(F.max("count").alias("highest")))
     counts = counts.join(highest, "b").select("code", "b", "count", (F.col("count") == F.col("highest")).alias("best"))
-    own = links.join(counts, "code").select("block", "code", "count", F.col("best").cast("long").alias("best"))
+    own = links.join(counts, "code").select("of_block", "code", "count", F.col("best").cast("long").alias("best"))
     scored = (
-        aligned.drop("uses")
+        aligned.where("links is not null")
+        .drop("codes", "uses")
         .groupBy("block")
-        .cogroup(own.groupBy("block"))
+        .cogroup(own.groupBy("of_block"))
         .applyInArrow(_score, f"doc_id {kind}, {_DOCUMENT}, n_best long, count_sum long")
     )
     return scored, counts.select(F.shiftright("code", _B_BITS).alias("a"), "b", "count", "best")

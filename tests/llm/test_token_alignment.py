@@ -63,7 +63,7 @@ def plain(pair, rows):
     return out, counts
 
 
-def test_alignment_equals_whole_texts(spark, pair, monkeypatch):
+def test_alignment_equals_whole_texts(spark, pair):
     rows = odd_texts()
     scored, links = ta.align_tokens(documents(spark, texts_of=odd_texts), *FILES)
     want, counts = plain(pair, rows)
@@ -71,11 +71,12 @@ def test_alignment_equals_whole_texts(spark, pair, monkeypatch):
     assert {(r.a, r.b): r["count"] for r in links.collect()} == dict(counts)
 
 
-def test_small_blocks_and_pieces_change_nothing(pair, monkeypatch):
+def test_long_texts_are_cut_between_segments(pair, monkeypatch):
     monkeypatch.setattr(ta, "_PIECE_CHARS", 50)
-    for text in odd_texts(2):
-        if text:
-            assert " ".join(ta.text_segments(text)) == text
+    for text in filter(None, odd_texts(2)):
+        known = ta._Segments(pair)
+        numbers = known.numbers(text)
+        assert " ".join(list(known)[i] for i in numbers) == text
 
 
 def test_last_tokens_follow_long_chains():
