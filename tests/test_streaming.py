@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import numpy as np
 import pytest
+from helpers import assert_rows_close
 from pyspark.sql import functions as F
 
-from quotecast.operators import resample, series, smoothing
+from quotecast.functions.columns import MICROS_PER_HOUR
+from quotecast.operators import envelopes, resample, series, smoothing
+from quotecast.plans.arima_jobs import asof_series, forecast_grid
 from quotecast.schemas import TICK, TOPIC_RECORD
 from quotecast.sinks import changelog, tick_table
 from quotecast.sources.streams import tick_stream, topic_stream
-from quotecast.streaming import jobs
+from quotecast.streaming import jobs, topic_forecast
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -153,8 +157,6 @@ def test_position_ids_agree_across_sinks_and_replay(spark, scratch):
             q.awaitTermination()
         got.append(sorted((r.id, r.timestamp, r.amount) for r in tick_table.read_ticks(spark, table).collect()))
     assert got[0] == got[1]
-    from quotecast.operators import envelopes
-
     replay = spark.createDataFrame(rows, TOPIC_RECORD).select(envelopes.replay_ids().alias("id"), "timestamp")
     assert sorted((r.id, r.timestamp) for r in replay.collect()) == [(i, t) for i, t, _ in got[0]]
 
@@ -176,3 +178,53 @@ def test_market_overview_after_restart(spark, scratch):
         recent, before = [p for t, p in own if t > begin], [p for t, p in own if t <= begin]
         assert (row.last_price, row.high, row.low, row.ticks) == (own[-1][1], max(recent), min(recent), len(recent))
         assert row.change == pytest.approx(own[-1][1] / before[-1] - 1)
+
+
+def topic_rows(seed=9):
+    """Made-up messages of three symbols over three days, partly late, with copies, resent and unusable ones."""
+    rng = np.random.default_rng(seed)
+    rows = []
+    for i in range(400):
+        amount = ["n/a", "NaN", None][i % 3] if i % 40 == 7 else f"{100 + rng.normal(0, 5):.3f}"
+        base = ["KRN", "KRN", "VEX", " krn"][i % 4]
+        minutes = i * 10 - (int(rng.integers(0, 1500)) if i % 9 == 0 else 0)
+        value = json.dumps({"data": {"amount": amount, "base": base}}).encode()
+        rows.append((None, value, "quotes", i % 2, i, T0 + dt.timedelta(minutes=minutes + 2000), 0))
+    rows[30] = (None, b"{", "quotes", 0, 30, T0, 0)
+    # Older than all other ticks of its symbol, and last to arrive: its grid starts earlier.
+    rows.append((None, b'{"data": {"amount": 99.5, "base": "VEX"}}', "quotes", 0, 900, T0 + dt.timedelta(minutes=7), 0))
+    rows.append((None, b'{"data": {"amount": "5", "base": "NEW"}}', "quotes", 0, 901, T0, 0))
+    return rows + rows[100:110]
+
+
+@pytest.mark.parametrize("per_generation", [2, 100])
+def test_topic_forecast_equals_batch_after_restart(spark, scratch, monkeypatch, per_generation):
+    """Late, repeated and unusable messages over several micro-batches and a stop give what one batch gives."""
+    monkeypatch.setattr(changelog, "BATCHES_PER_GENERATION", per_generation)
+    rows, src, out = topic_rows(), os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    for part, (begin, end) in enumerate([(0, 250), (250, len(rows))]):
+        write_in_files(spark, rows[begin:end], os.path.join(src, str(part)), 2, TOPIC_RECORD)
+        records = topic_stream(spark, os.path.join(src, "*", "*"), max_files_per_trigger=1)
+        topic_forecast.start_topic_forecast(records, out, os.path.join(out, "checkpoint"), available_now=True).awaitTermination()
+    messages = envelopes.decode_messages(spark.createDataFrame(rows, TOPIC_RECORD).dropDuplicates(envelopes.MESSAGE_KEY))
+    prices = series.clean_prices(envelopes.messages_to_ticks(messages, envelopes.replay_ids(), F.col("timestamp")))
+    want = forecast_grid(asof_series(prices, MICROS_PER_HOUR), 5, MICROS_PER_HOUR)
+    got = topic_forecast.latest_forecasts(spark, out)
+    assert got.columns == want.columns
+    assert {r.base_currency for r in got.collect()} == {"KRN", "VEX", " krn"}
+    assert_rows_close(got.collect(), want.collect())
+    stored = spark.read.parquet(os.path.join(out, "ticks"))
+    assert sorted(r.id for r in stored.collect()) == sorted(r.id for r in prices.collect())
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    rows = spark.createDataFrame(topic_rows(), TOPIC_RECORD)
+    ticks = envelopes.messages_to_ticks(envelopes.decode_messages(rows), envelopes.replay_ids(), F.col("timestamp")).where(
+        "base_currency is not null and amount is not null and not isnan(amount)"
+    )
+    early = ticks.where(F.col("timestamp") < T0 + dt.timedelta(days=2))
+    seen = []
+    for batch_id, batch in [(0, early), (1, ticks), (1, ticks)]:
+        topic_forecast.update_forecasts(batch, batch_id, scratch)
+        seen.append((sorted(topic_forecast.latest_forecasts(spark, scratch).collect()), spark.read.parquet(os.path.join(scratch, "ticks")).count()))
+    assert seen[1] == seen[2] != seen[0]
