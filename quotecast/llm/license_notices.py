@@ -139,15 +139,17 @@ def license_notices(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_words``; of the fixed phrases, ``n_base`` (places),
     ``first_word`` and ``last_word`` (smallest and largest start, else null) and
     ``base_labels``; ``labels`` of phrases and notices together; and ``score``,
-    the largest share found of a template and the words added to it.  One row per input row; rows that
-    repeat a ``doc_id`` share what is found in any of them.  A null or wordless
-    text has no notices: counts 0, labels empty, score 0.  A null ``doc_id`` is
-    never matched with notices.
+    the largest share found of a template and the words added to it.  One row per
+    input row, each judged by its own text, also where ids are null or repeated.  A
+    null or wordless text has no notices: counts 0, labels empty, score 0.
     """
-    spans = notice_spans(docs)
+    # Notices are found per id and text: rows that repeat both are alike.
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    keyed = docs.select("doc_id", text.alias("text"), F.struct(F.coalesce(F.xxhash64("doc_id"), F.lit(0)), F.sha2(text, 256)).alias("key"))
+    spans = notice_spans(keyed.select(F.col("key").alias("doc_id"), "text"))
     base = F.when(F.col("phrase"), F.col("start"))
     found = materialize(
-        spans.groupBy("doc_id").agg(
+        spans.groupBy(F.col("doc_id").alias("key")).agg(
             F.count(base).alias("n_base"), F.min(base).alias("first_word"), F.max(base).alias("last_word"),
             F.array_join(F.array_sort(F.collect_set(F.when(F.col("phrase"), F.col("label")))), ",").alias("base_labels"),
             F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
@@ -155,9 +157,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
         ),
         "notices",
     )
-    n_words = F.coalesce(F.size(_words(F.col("text").cast("string"))), F.lit(0))
-    n_words = F.when(F.col("text").isNull(), 0).otherwise(n_words).cast("long")
-    counted = docs.select("doc_id", n_words.alias("n_words")).join(found, "doc_id", "left")
+    counted = keyed.select("doc_id", "key", F.size(_words(F.col("text"))).cast("long").alias("n_words")).join(found, "key", "left")
     return counted.select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
