@@ -51,15 +51,16 @@ def train_dictionary(payloads: list[bytes]) -> bytes:
         return b""
 
 
-def build_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def build_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record.  A revisit holds the HTTP headers of its page only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
+    name = f"{ID_PREFIX}{'' if page_id is None else page_id}"
     headers = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
-        ("WARC-Record-ID", f"<{ID_PREFIX}{page_id}>"),
+        ("WARC-Record-ID", f"<{name}>"),
         ("WARC-Date", date),
-        ("WARC-Target-URI", quote(url, safe="%/:?#[]@!$&'()*+,;=~") if url else f"{ID_PREFIX}{page_id}"),
+        ("WARC-Target-URI", quote(url, safe="%/:?#[]@!$&'()*+,;=~") if url else name),
         ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"),
         ("Content-Type", "application/http; msgtype=response"),
         ("Content-Length", str(len(block))),
@@ -195,12 +196,12 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0, date: s
     null html is an empty payload.  Of equal payloads of at least
     ``revisit_from`` bytes, the smallest ``page_id`` is a response and the others
     revisit it; rows that repeat this id are responses, too.  A page without url
-    is filed under its id.  Rows without ``page_id`` can't be named and are
-    rejected with an error.  No pages give no archives.
+    is filed under its id.  Rows without ``page_id`` are responses whose name ends
+    after its prefix.  No pages give no archives.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    rows = pages.select(F.expr("coalesce(cast(page_id as long), raise_error('a page has no page_id'))").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
     short = rows.where(F.octet_length("payload").between(1, SAMPLE_BYTES)).select("page_id", "payload")
     sample = short.join(sample_ids(short.select("page_id"), SAMPLE_PAGES), "page_id", "left_semi")
     payloads = sorted(bytes(r["payload"]) for r in sample.collect())
@@ -242,6 +243,6 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = read_archives(write_archives(read_table(spark, folder, "pages"), target), target, with_payload=False)
 
     def page(name: str):
-        return F.substring_index(name, ":", -1).cast("long")
+        return F.substring_index(name, ":", -1).try_cast("long")
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
