@@ -90,17 +90,18 @@ def _vectors(candidates: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(candidates)
 
 
-def train_filter(findings: DataFrame) -> RandomForestClassificationModel:
+def train_filter(findings: DataFrame) -> RandomForestClassificationModel | None:
     """Train on labelled findings: ``text`` around a candidate and whether it ``is_secret``.
 
-    Rows without label or candidate are left out; both labels must occur.
+    Rows without label or candidate are left out; if none remains, there is no model.
     """
     labelled = findings.select("text", F.col("is_secret").cast("double").alias("_label")).where("_label is not null")
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", predictionCol="_prediction", rawPredictionCol="_votes", probabilityCol="_probability",
         numTrees=TREES, maxDepth=DEPTH, seed=3,
     )
-    return forest.fit(_vectors(find_candidates(labelled)))
+    examples = _vectors(find_candidates(labelled))
+    return None if examples.isEmpty() else forest.fit(examples)
 
 
 def scan_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -109,11 +110,17 @@ def scan_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
     Returns one row per candidate: ``doc_id``, ``word`` (its number between white
     space), ``length``, ``candidate_sha256`` (not the secret itself),
     ``probability`` and ``is_secret``.  Null, empty and harmless texts give no
-    rows; repeated rows are judged each.
+    rows; repeated rows are judged each.  Without findings to learn from, every
+    candidate counts as a secret, with a null ``probability``.
     """
-    judged = train_filter(findings).transform(_vectors(find_candidates(docs.select("doc_id", "text"))))
-    probability = vector_to_array("_probability")[1]
+    forest, judged = train_filter(findings), find_candidates(docs.select("doc_id", "text"))
+    if forest is None:
+        probability, secret = F.lit(None).cast("double"), F.lit(True)
+    else:
+        judged = forest.transform(_vectors(judged))
+        probability = vector_to_array("_probability")[1]
+        secret = probability >= SECRET_FROM
     return judged.select(
         "doc_id", F.col("word").cast("long").alias("word"), F.col("length").cast("int").alias("length"),
-        F.sha2("candidate", 256).alias("candidate_sha256"), probability.alias("probability"), (probability >= SECRET_FROM).alias("is_secret"),
+        F.sha2("candidate", 256).alias("candidate_sha256"), probability.alias("probability"), secret.alias("is_secret"),
     )
