@@ -35,12 +35,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def keep_one_variant(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    return without(docs, lambda texts: near_duplicates(texts).where("not kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    return without(docs, find_leaks(docs, read_table(spark, folder, "benchmark")).where(F.size("spans") > 0))
+    benchmark = read_table(spark, folder, "benchmark")
+    return without(docs, lambda texts: find_leaks(texts, benchmark).where(F.size("spans") > 0))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotecast.llm.tables import numbered
 from quotecast.llm.wordhash import FOLD, pieces
 from quotecast.sources.tables import read_table
 
@@ -134,6 +135,11 @@ def _searches(benchmark: DataFrame, words_per_search: int) -> Iterator[list[Wind
     yield build_searches(held)
 
 
+def _found(documents: DataFrame, searches) -> DataFrame:
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.mapInArrow(_scan(searches), f"doc_id {kind}, n_words long, spans array<array<long>>, items array<string>")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, words_per_search: int = WORDS_PER_SEARCH) -> DataFrame:
     """Benchmark passages in every document of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
@@ -142,19 +148,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words_per_search: int = WO
     as text), one row per input row.  Items of fewer than ten words are searched
     as a whole; items without words, text or id are left out.  A null text has
     no words.  A benchmark too large for one search is searched in several, each
-    over all documents; then rows that repeat a ``doc_id`` become one.
+    over all documents.
     """
     documents = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    context = docs.sparkSession.sparkContext
-    scans = [
-        documents.mapInArrow(_scan(context.broadcast(s)), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, spans array<array<long>>, items array<string>")
-        for s in _searches(benchmark, words_per_search)
-    ]
-    if len(scans) == 1:
-        return scans[0]
-    found = scans[0]
-    for scan in scans[1:]:
-        found = found.unionByName(scan)
+    searches = [docs.sparkSession.sparkContext.broadcast(s) for s in _searches(benchmark, words_per_search)]
+    if len(searches) == 1:
+        return _found(documents, searches[0])
+    # What the searches find in a row is put together by its number, since ids may be null or repeated.
+    rows = numbered(documents).select(F.struct("row", "doc.doc_id").alias("doc_id"), "doc.text")
+    found = _found(rows, searches[0])
+    for search in searches[1:]:
+        found = found.unionByName(_found(rows, search))
     joined = found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
@@ -168,7 +172,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words_per_search: int = WO
             F.slice(out, 1, F.size(out) - 1), F.array(F.array(F.element_at(out, -1)[0], F.greatest(F.element_at(out, -1)[1], s[1])))
         )).otherwise(F.concat(out, F.array(s))),
     )
-    return joined.withColumn("spans", merged)
+    return joined.select("doc_id.doc_id", "n_words", merged.alias("spans"), "items")
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

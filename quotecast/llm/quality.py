@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.llm.tables import held_out, training_texts, without
+from quotecast.llm.tables import held_out, training_texts
 from quotecast.llm.wordhash import blocks, span_hashes, word_spans
 from quotecast.sources.tables import read_table
 
@@ -129,12 +129,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES)
     return train([(r[0], np.frombuffer(r[1], np.int32), np.frombuffer(r[2], np.float32)) for r in rows.collect()])
 
 
+def _scores(texts: pa.Array, model: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-_averages([t or b"" for t in texts.cast(pa.binary()).to_pylist()], model)))
+
+
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            score = 1 / (1 + np.exp(-_averages(texts, model.value)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), model.value))], ["doc_id", "score"])
 
     return run
 
@@ -155,8 +157,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted to be of low quality."""
-    return without(docs, quality_scores(docs, labels).where("predicted = 0"))
+    """``docs``, with all their columns, without the documents predicted to be of low quality.
+
+    Every row is judged by its own text, whatever its ``doc_id``.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(train_quality(docs, labels))
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(place), model.value) >= KEEP_FROM))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_quality(spark, folder: str) -> DataFrame:

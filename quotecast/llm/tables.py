@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,15 @@ def sample_ids(ids: DataFrame, most: int) -> DataFrame:
     return F.broadcast(materialize(picked, "sample"))
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``; its columns and null ids stay."""
-    return docs.join(id_list(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``find`` picks; its columns stay.
+
+    ``find`` gets the ``text`` of every row, with the row's number as ``doc_id``,
+    and returns the ``doc_id`` of the rows to drop.
+    """
+    rows = numbered(docs)
+    dropped = find(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"))
+    return rows.join(id_list(dropped, "dropped"), "row", "left_anti").select("doc.*")
 
 
 def held_out() -> Column:

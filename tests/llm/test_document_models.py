@@ -135,3 +135,10 @@ def test_secret_scan_judges_every_candidate_of_a_word(spark):
     assert found[1] == sorted([(plain, False), (key, True), (token, True)])
     assert [v for v, _ in found[2]] == sorted([key, plain, key])
     assert {(r["word"], r["length"]) for r in got} == {(0, 24)}
+
+
+def test_secret_scan_without_findings_or_documents(spark):
+    none = spark.createDataFrame([], "text string, is_secret int")
+    docs = spark.createDataFrame([(1, "token=Zk3vQ9xT7bN1mW5cR8yL2pD6"), (2, None)], "doc_id long, text string")
+    assert [(r.doc_id, r.probability, r.is_secret) for r in scan_secrets(docs, none).collect()] == [(1, None, True)]
+    assert scan_secrets(docs.limit(0), none).count() == 0

@@ -67,7 +67,8 @@ def test_empty_tables_and_null_ids(spark):
     odd = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert {(r["doc_id"], r["kept"]) for r in exact_duplicates(odd).collect()} == {(None, False), (5, True)}
     assert {r["doc_id"] for r in near_duplicates(odd).collect()} == {None, 5}
-    assert without(odd, odd.where("doc_id = 5")).columns == odd.columns
+    left = without(odd, lambda texts: texts.limit(1))
+    assert left.columns == odd.columns and left.count() == 1
 
 
 def test_components_of_a_chain(spark):

@@ -7,6 +7,7 @@ import hashlib
 import io
 import os
 import random
+from collections import Counter
 
 import pytest
 from corpus import SCHEMA, documents, plain_words, texts
@@ -14,7 +15,7 @@ from corpus import SCHEMA, documents, plain_words, texts
 from quotecast.llm.benchmark_leaks import find_leaks
 from quotecast.llm.license_notices import NOTICES, PHRASES, license_notices
 from quotecast.llm.token_counts import token_counts
-from quotecast.llm.web_archive import parse_record, read_archives, read_frames, write_archives
+from quotecast.llm.web_archive import archived_pages, parse_record, read_archives, read_frames, write_archives
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -130,3 +131,22 @@ def test_damaged_archives_are_errors():
             parse_record(bad)
     with pytest.raises(ValueError):
         list(read_frames(io.BytesIO(b"\x5d\x2a\x4d\x18\x10\x00\x00\x00short")))
+
+
+def test_rows_with_null_and_repeated_ids_are_judged_apart(spark):
+    rows = [(1, "all rights reserved"), (1, "cc by x all rights reserved"), (1, "clean"), (None, "licensed under the mit license"), (None, None), (2, "one two three"), (2, "one two three")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.n_words, r.n_base, r.labels) for r in license_notices(docs).collect())
+    assert got == Counter([(1, 3, 1, "reserved"), (1, 6, 2, "cc-by,reserved"), (1, 1, 0, ""), (None, 5, 0, "mit"), (None, 0, 0, ""), (2, 3, 0, ""), (2, 3, 0, "")])
+    benchmark = spark.createDataFrame([("a", "one two"), ("b", "rights reserved"), ("c", "mit license")], "item_id string, text string")
+    for words_per_search in (100, 2):
+        found = find_leaks(docs, benchmark, words_per_search).collect()
+        want = [(1, "b"), (1, "b"), (1, ""), (None, "c"), (None, ""), (2, "a"), (2, "a")]
+        assert Counter((r.doc_id, ",".join(r["items"])) for r in found) == Counter(want)
+
+
+def test_pages_without_ids_are_archived(spark, scratch):
+    rows = [(1, "u", "<p>a</p>"), (None, "v", "<p>a</p>"), (None, None, None), (2, None, "<p>a</p>")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in archived_pages(spark, scratch).collect())
+    assert got == Counter([(1, 8, "response", None), (None, 8, "response", None), (None, 0, "response", None), (2, 8, "revisit", 1)])
