@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotecast.functions.columns import micros
+from quotecast.operators.asof import asof_join
 from quotecast.operators.resample import hourly_mean_bars
-from quotecast.operators.series import KEY, TIME
+from quotecast.operators.series import KEY, TIME, collapse_stamps
+from quotecast.sources.tables import materialize
 
 PAIR = ["symbol_a", "symbol_b"]
 
@@ -111,3 +114,30 @@ def scale_panel(panel: DataFrame, a: str = "amount_a", b: str = "amount_b") -> D
     return joined.withColumn("scaled_a", _scaled(a, "min_a", "max_a")).withColumn(
         "scaled_b", _scaled(b, "min_b", "max_b")
     ).drop("min_a", "max_a", "min_b", "max_b")
+
+
+def cross_rates(prices: DataFrame, pairs: DataFrame, within_micros: int) -> DataFrame:
+    """Price of ``a`` in units of ``b`` at every stamp of the pair's rarer symbol.
+
+    The other symbol's price is its latest one at or before the stamp; stamps
+    without any in the last ``within_micros`` are left out.  The rarer symbol has
+    fewer stamps, or comes first in binary text order.  ``rate`` is null where ``b``
+    costs nothing; ``age_ms`` tells how old the other price is.
+    """
+    names = pairs.select(F.explode(F.array(*PAIR)).alias(KEY)).distinct()
+    stamps = materialize(collapse_stamps(prices.join(names, KEY, "left_semi")).select(KEY, TIME, "price"), "stamps")
+    counts = stamps.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+    sized = pairs
+    for side in PAIR:
+        sized = sized.join(counts.select(F.col(KEY).alias(side), F.struct("n", F.col(KEY).alias("name")).alias(f"_{side}")), side)
+    rare = F.least("_symbol_a", "_symbol_b")["name"]
+    sized = sized.select(*PAIR, rare.alias("_rare"), F.greatest("_symbol_a", "_symbol_b")["name"].alias("_other"))
+    points = stamps.join(sized, F.col(KEY) == F.col("_rare")).select(*PAIR, "_rare", F.col("_other").alias(KEY), TIME, "price")
+    joined = asof_join(points, stamps, within_micros=within_micros).where("latest is not null")
+    own, other = F.col("price"), F.col("latest.price")
+    first = F.col("_rare") == F.col("symbol_a")
+    priced = joined.withColumns({"price_a": F.when(first, own).otherwise(other), "price_b": F.when(first, other).otherwise(own)})
+    return priced.select(
+        *PAIR, TIME, "price_a", "price_b", F.when(F.col("price_b") != 0, F.col("price_a") / F.col("price_b")).alias("rate"),
+        F.floor((micros(TIME) - micros("latest.timestamp")) / 1000).cast("long").alias("age_ms"),
+    )
