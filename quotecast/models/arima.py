@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotecast.operators.series import TIME
+
 ORDER = 5
 MIN_POINTS = 2 * ORDER + 1
 
@@ -99,6 +101,36 @@ def difference_stats(
     )
 
 
+def running_difference_stats(grid: DataFrame, points: DataFrame, keys: Sequence[str], index: str = "_i", p: int = ORDER) -> DataFrame:
+    """The statistics of :func:`difference_stats` for the grid up to each of many points.
+
+    ``points`` has the ``keys``, a position ``index`` and further columns, which
+    stay.  The sums run along each key's grid once, however many points it has.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(index)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    lagged = grid.select(*keys, index, TIME, "price", (F.col("price") - F.lag("price").over(w)).alias("_d0"))
+    for k in range(1, p + 1):
+        lagged = lagged.withColumn(f"_d{k}", F.lag("_d0", k).over(w))
+    full = F.col(f"_d{p}").isNotNull()
+    sums = {
+        (i, j): F.coalesce(F.sum(F.when(full, F.col(f"_d{i}") * F.col(f"_d{j}"))).over(upto), F.lit(0.0))
+        for i in range(p + 1) for j in range(i, p + 1)
+    }
+    lagged = lagged.withColumns({f"_m{i}_{j}": total for (i, j), total in sums.items()})
+    lagged = lagged.withColumns({f"_h{k}": F.max(F.when(F.col(index) == k, F.col("_d0"))).over(upto) for k in range(1, p + 1)})
+    return points.join(lagged, [*keys, index]).select(
+        *points.columns,
+        (F.col(index) + 1).cast("int").alias("points"),
+        F.col(TIME).alias("last_timestamp"),
+        F.col("price").alias("last_price"),
+        F.array(*[f"_h{k}" for k in range(1, p + 1)]).alias("head"),
+        F.array(*[f"_d{k}" for k in range(p)]).alias("tail"),
+        F.array(*[f"_m{min(i, j)}_{max(i, j)}" for i in range(p + 1) for j in range(p + 1)]).alias("gram"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Python side: the per-key likelihood maximisation (small dense algebra)
 # --------------------------------------------------------------------------
