@@ -182,6 +182,18 @@ def test_lstm_training_beats_persistence_bound(spark):
     assert error(row) < error(untrained)
 
 
+def test_lstm_training_across_tasks_takes_the_same_steps(spark):
+    rng = np.random.default_rng(8)
+    windows = lstm.training_windows(hourly(spark, {"AAA": 100 + np.cumsum(rng.normal(0, 1, 400)), "BBB": 5 + rng.random(150)}))
+    held, spread = (
+        {r.base_currency: np.concatenate([r.kernel, r.bias, r.dense_kernel, *r.recurrent_kernel]) for r in lstm.train_models(windows, 3, size).collect()}
+        for size in (lstm.HELD_BYTES, 20_000)
+    )
+    assert set(held) == set(spread) == {"AAA", "BBB"}
+    for symbol, weights in held.items():
+        np.testing.assert_allclose(spread[symbol], weights, rtol=1e-6, atol=1e-9)
+
+
 def test_lstm_training_goes_on_while_the_error_falls(spark):
     values = [0.3]
     while len(values) < 200:
