@@ -78,8 +78,7 @@ def exponential_moving_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def moving_average_report(spark: SparkSession, folder: str) -> DataFrame:
     """The last ten ticks of every symbol with both averages over the full history."""
-    out = smoothing.moving_averages(clean_prices(spark, folder), window=5, span=5)
-    last = series.last_n_rows(out, 10)
+    last = smoothing.latest_moving_averages(clean_prices(spark, folder), 10)
     return last.select("base_currency", "id", "timestamp", "price", "sma", "ema", "recency")
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from helpers import assert_rows_close
 from pyspark.sql import functions as F
 
 from quotecast.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR
@@ -153,3 +154,13 @@ def test_clean_prices_drops_bad_rows(spark):
     )
     got = sorted((r.id, r.base_currency) for r in series.clean_prices(df).collect())
     assert got == [("1", "KRN"), ("7", " krn")]
+
+
+def test_latest_averages_equal_those_of_the_full_history(spark):
+    """Also with an early price that is huge next to all others, and for symbols shorter than the reach."""
+    rng = np.random.default_rng(3)
+    rows = [(f"{k}-{i:05d}", k, T0 + dt.timedelta(minutes=i // 2), 3e38 if i == 40 else 1e-3 * rng.random()) for k, n in [("AAA", 2000), ("BBB", 30), ("CCC", 3)] for i in range(n)]
+    prices = spark.createDataFrame(rows, "id string, base_currency string, timestamp timestamp, price double")
+    got = smoothing.latest_moving_averages(prices, 10)
+    want = series.last_n_rows(smoothing.moving_averages(prices), 10)
+    assert_rows_close(got.select(*want.columns).collect(), want.collect(), rel=1e-12)
