@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotecast.functions.columns import is_finite
+from quotecast.functions.columns import is_finite, micros
 
 KEY = "base_currency"
 TIME = "timestamp"
@@ -68,3 +68,23 @@ def last_n_rows(df: DataFrame, n: int, name: str = "recency", keys=(KEY,)) -> Da
     """The last ``n`` rows of every key, ``recency`` 1 for the latest."""
     w = Window.partitionBy(*keys).orderBy(F.col(TIME).desc(), F.col(TIE).desc())
     return df.withColumn(name, F.row_number().over(w).cast("int")).where(F.col(name) <= n)
+
+
+def chart_lines(rows: DataFrame, lines: list[str], pixels: int, keys=(KEY,)) -> DataFrame:
+    """First, last, lowest and highest value of each line in every pixel column of a chart.
+
+    A drawn line covers its column from the lowest to the highest value and
+    meets its neighbours in the first and last one, so these four draw the same
+    line as all rows.  A key's first and last stamp are the edges of its chart.
+    """
+    keys = list(keys)
+    ends = rows.groupBy(*keys).agg(F.min(micros(TIME)).alias("_t0"), F.max(micros(TIME)).alias("_tn"))
+    width = F.col("_tn") - F.col("_t0")
+    place = F.expr(f"({pixels}L * (unix_micros({TIME}) - _t0)) div nullif(_tn - _t0, 0)")
+    pixel = F.when(width == 0, 0).otherwise(F.least(place, F.lit(pixels - 1))).cast("int").alias("pixel")
+    values = F.expr(f"stack({len(lines)}, {', '.join(f"'{c}', {c}" for c in lines)}) AS (line, value)")
+    placed = rows.join(ends, keys).select(*keys, pixel, TIME, TIE, *lines).select(*keys, "pixel", TIME, TIE, values)
+    order = F.struct(TIME, TIE)
+    return placed.where(F.col("value").isNotNull()).groupBy(*keys, "line", "pixel").agg(
+        F.min_by("value", order).alias("first"), F.max_by("value", order).alias("last"), F.min("value").alias("low"), F.max("value").alias("high")
+    )

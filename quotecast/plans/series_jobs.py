@@ -82,6 +82,12 @@ def moving_average_report(spark: SparkSession, folder: str) -> DataFrame:
     return last.select("base_currency", "id", "timestamp", "price", "sma", "ema", "recency")
 
 
+def moving_average_chart(spark: SparkSession, folder: str, pixels: int = 1200) -> DataFrame:
+    """Every symbol's price and moving averages, reduced to what a chart ``pixels`` wide shows."""
+    averages = smoothing.moving_averages(clean_prices(spark, folder))
+    return series.chart_lines(averages, ["price", "sma", "ema"], pixels)
+
+
 def last_n_ticks(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
     """The most recent ``n`` prices of every symbol, recency 1 for the latest."""
     out = series.last_n_rows(clean_prices(spark, folder), n)

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotecast.functions.columns import utc_day
 from quotecast.schemas import TICK, TICK_COLUMNS
@@ -101,3 +102,53 @@ def _clear_dates(spark: SparkSession, path: str, dates) -> None:
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+# ---- compaction --------------------------------------------------------------
+
+BUCKET = "bucket"
+ROWS_PER_BUCKET = 20_000_000
+# Rows that one task sorts and writes.
+ROWS_PER_FILE = 5_000_000
+
+
+def _fingerprint(ticks: DataFrame) -> tuple:
+    """Number of rows and the sum of their hashes, which don't depend on the order of rows."""
+    return tuple(ticks.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*TICK_COLUMNS).cast("decimal(38,0)"))).first())
+
+
+def compact_ticks(
+    spark: SparkSession, ticks: DataFrame, path: str, rows_per_bucket: int = ROWS_PER_BUCKET, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Write ``ticks`` to ``path`` with each symbol's rows together, in time order; returns the table with its ``bucket``.
+
+    All rows of a symbol lie in one bucket.  A bucket's files follow one another
+    in order of symbol, time and id, so a busy symbol takes many files and tasks.
+    The new table is written beside ``path`` and moves there only if it holds the
+    same rows.  A table that was there before, which may be ``ticks`` itself, is
+    renamed to ``<path>-before-<run>`` and never deleted.
+    """
+    run = uuid.uuid4().hex
+    staged = f"{path}-staged-{run}"
+    before = _fingerprint(ticks)
+    # The number of rows alone decides on the buckets, so compacting again moves nothing.
+    buckets = max(1, -(-before[0] // rows_per_bucket))
+    bucket = F.pmod(F.xxhash64("base_currency"), F.lit(buckets)).cast("int").alias(BUCKET)
+    order = [BUCKET, "base_currency", "timestamp", "id"]
+    rows = ticks.select(*TICK_COLUMNS, bucket).repartitionByRange(max(1, -(-before[0] // rows_per_file)), *order)
+    rows.sortWithinPartitions(*order).write.partitionBy(BUCKET).parquet(staged)
+    schema = T.StructType([*TICK.fields, T.StructField(BUCKET, T.IntegerType())])
+    written = _fingerprint(spark.read.schema(schema).parquet(staged))
+    if written != before:
+        raise RuntimeError(f"{staged} holds {written[0]} rows that differ from the {before[0]} rows read; {path} stays as it is")
+    if _exists(spark, path):
+        _rename(spark, path, f"{path}-before-{run}")
+    _rename(spark, staged, path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(old)
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, jvm.org.apache.hadoop.fs.Path(new)):
+        raise RuntimeError(f"{old} can't be renamed to {new}")

@@ -213,3 +213,29 @@ def test_upsert_clears_the_rows_without_time(spark, scratch):
     for _ in range(2):
         tick_table.upsert_ticks(spark, moved, table, os.path.join(scratch, "staging"))
         assert sorted((r.id, r.amount) for r in tick_table.read_ticks(spark, table).collect()) == [("a", 3.0), ("b", 2.0)]
+
+
+def test_compaction_keeps_all_rows_and_orders_them(spark, scratch):
+    """Odd rows stay as they are, a busy symbol takes many files, and compacting again moves nothing."""
+    symbols = ["KRN", "KRN", "KRN", "VEX", " krn", None, "MIR"]
+    rows = [
+        (f"id-{i:04d}", [1.5, float("nan"), None, float("inf")][i % 4], symbols[i % 7], "USD", None if i % 50 == 3 else T0 + dt.timedelta(minutes=(i * 37) % 1000))
+        for i in range(700)
+    ]
+    path = os.path.join(scratch, "ticks")
+    tick_table.write_ticks(ticks_df(spark, rows), path)
+    tables = []
+    for _ in range(2):
+        tables.append(tick_table.compact_ticks(spark, tick_table.read_ticks(spark, path), path, rows_per_bucket=200, rows_per_file=50))
+        got = sorted(map(repr, tables[-1].collect()))
+        assert sorted(map(repr, tables[-1].drop("bucket").collect())) == sorted(map(repr, ticks_df(spark, rows).collect()))
+    assert got == sorted(map(repr, tables[-1].collect()))
+    bucket_of = {}
+    for r in tables[-1].select("base_currency", "bucket").distinct().collect():
+        assert bucket_of.setdefault(r.base_currency, r.bucket) == r.bucket
+    assert len(set(bucket_of.values())) > 1
+    named = tables[-1].select("*", F.input_file_name().alias("file")).collect()
+    for bucket in set(bucket_of.values()):
+        own = sorted((r for r in named if r.bucket == bucket), key=lambda r: r.file)
+        keys = [(r.base_currency or "", r.timestamp or dt.datetime.min, r.id) for r in own]
+        assert keys == sorted(keys)
