@@ -21,6 +21,7 @@ from quotecast.operators import envelopes
 from quotecast.operators.blocks import BLOCK, time_block
 from quotecast.operators.series import clean_prices
 from quotecast.operators.smoothing import chain_blocks
+from quotecast.schemas import TOPIC_RECORD
 from quotecast.sinks import changelog, tick_table
 from quotecast.sources.streams import tick_stream, topic_stream
 from quotecast.sources.tables import new_work_folder, table_path
@@ -34,10 +35,17 @@ def _trigger(writer, available_now: bool):
 def distinct_stream_messages(records: DataFrame) -> DataFrame:
     """Drop repeated (topic, partition, offset) rows from a stream of topic records.
 
-    Every position seen stays in the state store, so a copy is dropped however
-    late it arrives.
+    The state store keeps runs of seen offsets, so a copy is dropped however late
+    it arrives.  Each partition's offsets are cut into slices, which spreads a
+    backlog over many tasks.
     """
-    return records.dropDuplicates(envelopes.MESSAGE_KEY)
+    # Times travel as numbers, since pandas would read them in the session's time zone.
+    rows = records.select([f.name for f in TOPIC_RECORD.fields]).withColumn("timestamp", micros("timestamp"))
+    first = rows.withColumn(st.SLICE, F.shiftright("offset", st.SLICE_BITS)).groupBy("topic", "partition", st.SLICE)
+    distinct = first.applyInPandasWithState(
+        st.first_copies, rows.schema, st.POSITIONS_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    return distinct.withColumn("timestamp", F.timestamp_micros("timestamp"))
 
 
 def live_ticks(

@@ -14,6 +14,52 @@ from pyspark.sql import types as T
 
 from quotecast.operators.blocks import BLOCK
 
+# ---- topic positions seen so far -------------------------------------------
+
+SLICE = "_slice"
+SLICE_BITS = 16
+
+POSITIONS_STATE = T.StructType(
+    [
+        T.StructField("starts", T.ArrayType(T.LongType())),
+        T.StructField("ends", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def unseen(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which offsets lie in none of the sorted, disjoint runs ``starts..ends`` (ends included)."""
+    run = np.searchsorted(starts, offsets, side="right") - 1
+    return (run < 0) | (offsets > np.append(ends, -1)[run])
+
+
+def add_to_runs(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs with new offsets added; runs that touch become one."""
+    lows, highs = np.concatenate([starts, offsets]), np.concatenate([ends, offsets])
+    order = np.argsort(lows)
+    lows, highs = lows[order], highs[order]
+    gap = lows[1:] > highs[:-1] + 1
+    return lows[np.append(True, gap)], highs[np.append(gap, True)]
+
+
+def first_copies(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Pass on each message of one (topic, partition, slice of offsets) once.
+
+    The state holds runs of consecutive offsets.  A slice without gaps is one
+    run, so the state grows with missing messages, not with those received.
+    Rows without an offset count as copies of one message.
+    """
+    starts, ends = (np.array(x, dtype=np.int64) for x in (state.get if state.exists else ([], [])))
+    for pdf in chunks:
+        pdf = pdf.drop_duplicates("offset")
+        offsets = pdf["offset"].fillna(-1).to_numpy(dtype=np.int64)
+        new = unseen(offsets, starts, ends)
+        if new.any():
+            starts, ends = add_to_runs(offsets[new], starts, ends)
+            yield pdf[new].drop(columns=SLICE)
+    state.update((starts.tolist(), ends.tolist()))
+
+
 # ---- clock-hour mean of per-stamp means ------------------------------------
 
 HOUR_MICROS = 3_600_000_000

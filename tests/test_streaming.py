@@ -7,6 +7,7 @@ import json
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from helpers import assert_rows_close
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from quotecast.plans.arima_jobs import asof_series, forecast_grid
 from quotecast.schemas import TICK, TOPIC_RECORD
 from quotecast.sinks import changelog, tick_table
 from quotecast.sources.streams import tick_stream, topic_stream
-from quotecast.streaming import jobs, topic_forecast
+from quotecast.streaming import jobs, state, topic_forecast
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -107,6 +108,53 @@ def test_live_tables_equal_batch_after_restart(spark, scratch):
         assert avgs[k].ema == pytest.approx(w.ema, rel=1e-12)
 
 
+class KeptState:
+    """Keeps one key's state between calls, as the state store does."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_seen_offsets_are_kept_as_runs():
+    rng = np.random.default_rng(2)
+    kept, seen = KeptState(), set()
+    missing = {17, 18, 40}
+    sent = np.array([i for i in range(100) if i not in missing] * 2)
+    rng.shuffle(sent)
+    for part in np.array_split(sent, 12):
+        chunks = [pd.DataFrame({"offset": c, "value": [b"x"] * len(c), state.SLICE: 0}) for c in np.array_split(part, 3)]
+        got = [o for out in state.first_copies(("quotes", 0, 0), iter(chunks), kept) for o in out["offset"]]
+        assert len(got) == len(set(got)) and set(got) == set(part.tolist()) - seen
+        seen |= set(got)
+    assert kept.value == ([0, 19, 41], [16, 39, 99])
+
+
+def test_archive_keeps_one_state_row_per_slice_of_offsets(spark, scratch):
+    last = 2**40
+    offsets = [*range(300), *range(290, 310), last, last, last + 1]
+    rows = [(None, None, "quotes", o % 2, o // 2, None if o == 4 else T0 + dt.timedelta(microseconds=o % 1000), 0) for o in offsets]
+    src = os.path.join(scratch, "topic")
+    write_in_files(spark, rows, src, 3, TOPIC_RECORD)
+    records = topic_stream(spark, stream_folder(src), max_files_per_trigger=1)
+    archive = os.path.join(scratch, "archive")
+    query = jobs.start_archive(records, archive, os.path.join(scratch, "cp"), available_now=True)
+    query.awaitTermination()
+    stored = spark.read.parquet(archive).select("partition", "offset", "timestamp").collect()
+    assert sorted(map(tuple, stored), key=lambda r: r[:2]) == sorted({(r[3], r[4], r[5]) for r in rows}, key=lambda r: r[:2])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+
+
 def test_ingest_and_archive_resume_without_loss_or_repeats(spark, scratch, capfd):
     values = [
         '{"data": {"amount": "1.5", "base": "KRN", "currency": "USD"}}',
