@@ -263,41 +263,6 @@ def latest_overview(spark: SparkSession, table: str) -> DataFrame:
     return changelog.current(spark, os.path.join(table, "overview"), ["base_currency"])
 
 
-def start_poll_publisher(
-    spark: SparkSession,
-    options: dict,
-    topic_dir: str,
-    errors_dir: str,
-    checkpoint: str,
-    interval: str = "10 seconds",
-    source: str = "quote_poll",
-) -> StreamingQuery:
-    """Poll every symbol once per trigger and publish the envelopes of the successful replies.
-
-    Each micro-batch's envelopes and failed polls are written to their own
-    ``_batch=<id>`` folders, so a replayed batch replaces its own output.
-    ``source`` names a registered poll data source (see
-    :mod:`quotecast.sources.poller`).
-    """
-    from quotecast.plans.ingest_jobs import publish_envelopes
-
-    replies = spark.readStream.format(source).options(**options).load()
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_envelopes(
-            batch,
-            os.path.join(topic_dir, f"_batch={batch_id}"),
-            os.path.join(errors_dir, f"_batch={batch_id}"),
-        )
-
-    return (
-        replies.writeStream.foreachBatch(publish)
-        .trigger(processingTime=interval)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
-
-
 # ---- jobs over a folder of tables ------------------------------------------
 
 
