@@ -128,14 +128,8 @@ def overlap_check(prices: DataFrame, requests: DataFrame) -> DataFrame:
     """
     pairs = requested_pairs(requests, allow_same=True)
     distinct = pairs.where(F.col("symbol_a") != F.col("symbol_b"))
-    per_stamp = prices.groupBy(KEY, TIME).agg(F.count(F.lit(1)).alias("_n"))
-    a = per_stamp.join(distinct, per_stamp[KEY] == distinct["symbol_a"]).select(
-        *PAIR, TIME, F.col("_n").alias("_na")
-    )
-    b = per_stamp.join(distinct, per_stamp[KEY] == distinct["symbol_b"]).select(
-        *PAIR, TIME, F.col("_n").alias("_nb")
-    )
-    matches = a.join(b, [*PAIR, TIME]).groupBy(*PAIR).agg(F.sum(F.col("_na") * F.col("_nb")).alias("_rows"))
+    counts = shared_stamps(prices, distinct, F.count(F.lit(1)))
+    matches = counts.groupBy(*PAIR).agg(F.sum(F.col("a") * F.col("b")).alias("_rows"))
     out = pairs.join(matches, PAIR, "left").withColumn(
         "rows",
         F.when(F.col("symbol_a") == F.col("symbol_b"), F.lit(0)).otherwise(
