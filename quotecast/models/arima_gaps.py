@@ -107,7 +107,12 @@ class GappedSeries:
 
     def _first_covariance(self, phis: np.ndarray, stretches: int) -> np.ndarray:
         cov = np.zeros((len(phis), stretches, self.p + 1, self.p + 1))
-        cov[:, 0, 1:, 1:] = [stationary_covariance(phi) for phi in phis]
+        for own, phi in zip(cov, phis):
+            try:
+                own[0, 1:, 1:] = stationary_covariance(phi)
+            except np.linalg.LinAlgError:
+                # So close to a unit root that it can't be told from one: such parameters have no likelihood.
+                own[0] = np.nan
         return cov
 
     def fit_errors(self, phis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

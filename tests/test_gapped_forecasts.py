@@ -79,6 +79,12 @@ def test_no_nearby_parameters_are_likelier():
     assert (series.cost(nearby) >= series.cost(phi[None]) - 1e-9).all()
 
 
+def test_parameters_at_a_unit_root_are_passed_over():
+    series = GappedSeries(walk(60, [20, 21, 50]))
+    costs = series.cost(np.array([[1.0, 0.0, 0.0, 0.0, 0.0], [0.5, 0.0, 0.0, 0.0, 0.0]]))
+    assert not np.isfinite(costs[0]) and np.isfinite(costs[1])
+
+
 def test_random_walk_variance_grows_with_the_gap():
     levels = np.array([1.0, np.nan, np.nan, 4.0, 5.0, 6.0, 7.0, np.nan, 11.0])
     phi, sigma2 = GappedSeries(levels).random_walk()
