@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotecast.functions.columns import is_finite, micros
+from quotecast.operators.blocks import BLOCK, block_window, time_block
 
 KEY = "base_currency"
 TIME = "timestamp"
@@ -70,21 +71,29 @@ def last_n_rows(df: DataFrame, n: int, name: str = "recency", keys=(KEY,)) -> Da
     return df.withColumn(name, F.row_number().over(w).cast("int")).where(F.col(name) <= n)
 
 
-def chart_lines(rows: DataFrame, lines: list[str], pixels: int, keys=(KEY,)) -> DataFrame:
+def chart_lines(rows: DataFrame, lines: list[str], pixels: int, keys=(KEY,), ticks: DataFrame | None = None) -> DataFrame:
     """First, last, lowest and highest value of each line in every pixel column of a chart.
 
     A drawn line covers its column from the lowest to the highest value and
     meets its neighbours in the first and last one, so these four draw the same
-    line as all rows.  A key's first and last stamp are the edges of its chart.
+    line as all rows.  A key's first and last stamp are the edges of its chart;
+    ``ticks`` may give them where ``rows`` are costly to compute.
     """
     keys = list(keys)
-    ends = rows.groupBy(*keys).agg(F.min(micros(TIME)).alias("_t0"), F.max(micros(TIME)).alias("_tn"))
+    ends = (rows if ticks is None else ticks).groupBy(*keys).agg(F.min(micros(TIME)).alias("_t0"), F.max(micros(TIME)).alias("_tn"))
     width = F.col("_tn") - F.col("_t0")
     place = F.expr(f"({pixels}L * (unix_micros({TIME}) - _t0)) div nullif(_tn - _t0, 0)")
     pixel = F.when(width == 0, 0).otherwise(F.least(place, F.lit(pixels - 1))).cast("int").alias("pixel")
-    values = F.expr(f"stack({len(lines)}, {', '.join(f"'{c}', {c}" for c in lines)}) AS (line, value)")
-    placed = rows.join(ends, keys).select(*keys, pixel, TIME, TIE, *lines).select(*keys, "pixel", TIME, TIE, values)
-    order = F.struct(TIME, TIE)
-    return placed.where(F.col("value").isNotNull()).groupBy(*keys, "line", "pixel").agg(
-        F.min_by("value", order).alias("first"), F.max_by("value", order).alias("last"), F.min("value").alias("low"), F.max("value").alias("high")
+    # One number for a row's place: its day, then its row of that day.  Grouping by text order would sort all rows once more.
+    blocked = rows.select(*keys, TIME, TIE, *lines, time_block(TIME).alias(BLOCK))
+    order = F.col(BLOCK) * F.lit(1 << 36) + F.row_number().over(block_window(keys, [TIME, TIE]))
+    placed = blocked.withColumn("_order", order).join(ends, keys).select(*keys, pixel, "_order", *lines)
+    sums = []
+    for i, c in enumerate(lines):
+        own = F.when(F.col(c).isNotNull(), F.col("_order"))
+        sums += [F.min_by(c, own).alias(f"_first{i}"), F.max_by(c, own).alias(f"_last{i}"), F.min(c).alias(f"_low{i}"), F.max(c).alias(f"_high{i}")]
+    parts = ", ".join(f"'{c}', _first{i}, _last{i}, _low{i}, _high{i}" for i, c in enumerate(lines))
+    columns = placed.groupBy(*keys, "pixel").agg(*sums)
+    return columns.selectExpr(*keys, f"stack({len(lines)}, {parts}) AS (line, first, last, low, high)", "pixel").where("first is not null").select(
+        *keys, "line", "pixel", "first", "last", "low", "high"
     )

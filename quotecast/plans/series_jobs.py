@@ -84,8 +84,8 @@ def moving_average_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def moving_average_chart(spark: SparkSession, folder: str, pixels: int = 1200) -> DataFrame:
     """Every symbol's price and moving averages, reduced to what a chart ``pixels`` wide shows."""
-    averages = smoothing.moving_averages(clean_prices(spark, folder))
-    return series.chart_lines(averages, ["price", "sma", "ema"], pixels)
+    prices = clean_prices(spark, folder)
+    return series.chart_lines(smoothing.moving_averages(prices), ["price", "sma", "ema"], pixels, ticks=prices)
 
 
 def last_n_ticks(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:

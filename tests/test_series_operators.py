@@ -164,3 +164,12 @@ def test_latest_averages_equal_those_of_the_full_history(spark):
     got = smoothing.latest_moving_averages(prices, 10)
     want = series.last_n_rows(smoothing.moving_averages(prices), 10)
     assert_rows_close(got.select(*want.columns).collect(), want.collect(), rel=1e-12)
+
+
+def test_chart_lines_keep_first_and_last_of_tied_stamps_without_sorting_by_text(spark):
+    rows = [("b", 2.0), ("a", 1.0), ("d", 4.0), ("c", None)]
+    at = dt.datetime(2024, 1, 1)
+    ticks = spark.createDataFrame([(i, "AAA", at, v) for i, v in rows], "id string, base_currency string, timestamp timestamp, price double")
+    chart = series.chart_lines(ticks, ["price"], 10)
+    assert chart.collect() == [("AAA", "price", 0, 1.0, 4.0, 1.0, 4.0)]
+    assert "SortAggregate" not in chart._jdf.queryExecution().executedPlan().toString()
