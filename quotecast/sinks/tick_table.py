@@ -59,20 +59,22 @@ def upsert_ticks(spark: SparkSession, incoming: DataFrame, path: str, staging_ro
         _write_by_date(incoming, path)
         return
     existing = spark.read.parquet(path)
-    # Dates whose content changes: where new rows land, and where replaced rows lived.
-    replaced = existing.join(incoming.select("id"), "id", "left_semi")
-    touched = incoming.select(DATE).union(replaced.select(DATE)).distinct()
-    kept = existing.join(touched, existing[DATE].eqNullSafe(touched[DATE]), "left_semi").join(
+    # Dates whose content changes: where new rows land, and where replaced rows lived.  Hashes of
+    # the ids find these; should two ids share one, a date more is rewritten as it is.
+    name = F.xxhash64("id").alias("_name")
+    replaced = existing.select(DATE, name).join(incoming.select(name), "_name", "left_semi")
+    incoming.select(DATE).union(replaced.select(DATE)).distinct().write.parquet(os.path.join(run, "touched"))
+    touched = spark.read.parquet(os.path.join(run, "touched"))
+    kept = existing.join(F.broadcast(touched), existing[DATE].eqNullSafe(touched[DATE]), "left_semi").join(
         incoming.select("id"), "id", "left_anti"
     )
-    merged = kept.select(*TICK_COLUMNS, DATE).unionByName(incoming)
+    # Staged as the rows come; they are brought together by date once, on their way into the table.
     staged = os.path.join(run, "merged")
-    _write_by_date(merged, staged)
+    kept.select(*TICK_COLUMNS, DATE).unionByName(incoming).write.parquet(staged)
     # A dynamic overwrite never clears a partition it writes nothing to, so
     # dates whose every row moved to another date are overwritten with nothing,
     # one static partition each (a short list: only dates the upsert touched).
     filled = spark.read.parquet(staged).select(F.col(DATE).alias("filled")).distinct()
-    touched = incoming.select(DATE).union(replaced.select(DATE)).distinct()
     emptied = [r[DATE] for r in touched.join(filled, touched[DATE].eqNullSafe(filled["filled"]), "left_anti").collect()]
     _write_by_date(spark.read.parquet(staged).select(*TICK_COLUMNS, DATE), path)
     if emptied:

@@ -239,3 +239,17 @@ def test_compaction_keeps_all_rows_and_orders_them(spark, scratch):
         own = sorted((r for r in named if r.bucket == bucket), key=lambda r: r.file)
         keys = [(r.base_currency or "", r.timestamp or dt.datetime.min, r.id) for r in own]
         assert keys == sorted(keys)
+
+
+def test_upsert_brings_rows_together_by_date_once(spark, scratch, monkeypatch):
+    start = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(f"t{i}", 1.0, "AAA", "usd", start + dt.timedelta(hours=i)) for i in range(60)], TICK)
+    table, written = os.path.join(scratch, "ticks"), []
+    tick_table.write_ticks(rows, table)
+    write = tick_table._write_by_date
+    monkeypatch.setattr(tick_table, "_write_by_date", lambda rows, path: (written.append(path), write(rows, path)))
+    newer = rows.where("id in ('t3', 't50')").withColumn("amount", F.lit(2.0).cast("float"))
+    tick_table.upsert_ticks(spark, newer, table, os.path.join(scratch, "staging"))
+    assert written == [table]
+    after = tick_table.read_ticks(spark, table)
+    assert after.count() == 60 and sorted(r.id for r in after.where("amount = 2").collect()) == ["t3", "t50"]
