@@ -16,7 +16,7 @@ from quotecast.llm.exact_duplicates import exact_duplicates
 from quotecast.llm.near_duplicates import near_duplicates
 from quotecast.llm.quality import drop_low_quality
 from quotecast.llm.source_mix import mix_sources
-from quotecast.llm.tables import id_list, numbered, without
+from quotecast.llm.tables import BROADCAST_IDS, id_list, numbered, without
 from quotecast.sources.tables import materialize, read_table
 
 
@@ -55,6 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     rows = numbered(docs)
     mixed = mix_sources(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), carried=("row",))
     taken = materialize(mixed.where("copies > 0").select("row", "copies"), "mix")
+    # A list this short goes to every executor instead of shuffling all texts.
+    taken = F.broadcast(taken) if taken.count() <= BROADCAST_IDS else taken
     return rows.join(taken, "row").select("doc.*", F.col("copies").alias(name))
 
 
