@@ -7,7 +7,7 @@ size is small and shuffles it otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,18 +49,20 @@ def rarer_first(pairs: DataFrame, counts: DataFrame) -> DataFrame:
 def shared_stamps(prices: DataFrame, pairs: DataFrame, value: Column) -> DataFrame:
     """One row per pair and stamp that both symbols have, with ``value`` of either symbol's ticks on it as ``a`` and ``b``.
 
-    ``value`` is an aggregate.  Only the rarer symbol's stamps are repeated for every
-    pair it is in, so a busy symbol in many pairs costs no more than its partners.
-    The join key includes the timestamp, so a busy symbol spreads over many partitions.
+    ``value`` is an aggregate.  Ticks are shuffled once, by stamp, and meet their partners
+    there; nothing is shuffled again for every pair.  Only the rarer symbol's stamps look
+    for a partner, so a busy symbol in many pairs costs no more than its partners.
     """
     names = pairs.select(F.explode(F.array(*PAIR)).alias(KEY)).distinct()
     ticks = prices.join(names, KEY, "left_semi")
-    sized = rarer_first(pairs, ticks.groupBy(KEY).agg(F.count(F.lit(1)).alias("n")))
-    stamps = ticks.groupBy(KEY, TIME).agg(value.alias("_value"))
-    points = stamps.join(sized, F.col(KEY) == F.col("_rare")).select(
-        *PAIR, (F.col("_rare") == F.col("symbol_a")).alias("_first"), F.col("_other").alias(KEY), TIME, F.col("_value").alias("_own")
-    )
-    return points.join(stamps, [KEY, TIME]).select(
+    # Written pairs are known to be small, so the stamps aren't shuffled to meet them.
+    sized = materialize(rarer_first(pairs, ticks.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))), "sized_pairs")
+    # Both groupings keep the partitions by stamp.
+    values = ticks.repartition(TIME).groupBy(TIME, KEY).agg(value.alias("_value"))
+    stamps = values.groupBy(TIME).agg(F.map_from_entries(F.collect_list(F.struct(KEY, "_value"))).alias("_values")).where(F.size("_values") > 1)
+    points = stamps.select(TIME, "_values", F.explode("_values").alias(KEY, "_own")).join(sized, F.col(KEY) == F.col("_rare"))
+    found = points.select(*PAIR, TIME, (F.col("_rare") == F.col("symbol_a")).alias("_first"), "_own", F.element_at("_values", F.col("_other")).alias("_value"))
+    return found.where("_value is not null").select(
         *PAIR, TIME,
         F.when(F.col("_first"), F.col("_own")).otherwise(F.col("_value")).alias("a"),
         F.when(F.col("_first"), F.col("_value")).otherwise(F.col("_own")).alias("b"),
@@ -80,9 +82,14 @@ def stamp_panel(prices: DataFrame, pairs: DataFrame) -> DataFrame:
     return shared_stamps(prices, pairs, _ticks_by_id()["price"]).select(*PAIR, TIME, F.col("a").alias("amount_a"), F.col("b").alias("amount_b"))
 
 
+def many_tasks(spark: SparkSession) -> int:
+    """A number of tasks for stamps, each of which may stand for very many rows."""
+    return 16 * spark.sparkContext.defaultParallelism
+
+
 def spread_stamps(stamps: DataFrame) -> DataFrame:
-    """Deal stamps over many small tasks, as each may stand for very many rows."""
-    return stamps.repartition(16 * stamps.sparkSession.sparkContext.defaultParallelism, *PAIR, TIME)
+    """Deal stamps over many small tasks."""
+    return stamps.repartition(many_tasks(stamps.sparkSession), *PAIR, TIME)
 
 
 def align_exact(prices: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -176,6 +183,13 @@ def scale_panel(panel: DataFrame, a: str = "amount_a", b: str = "amount_b", boun
     )
 
 
+def scaled_stamps(prices: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The panel of :func:`stamp_panel`, written once and scaled with each pair's own bounds."""
+    panel = materialize(stamp_panel(prices, pairs), "pair_panel")
+    # Written bounds are known to be small, so the panel isn't shuffled to meet them.
+    return scale_panel(panel, bounds=materialize(minmax_bounds(panel), "pair_bounds"))
+
+
 def cross_rates(prices: DataFrame, pairs: DataFrame, within_micros: int) -> DataFrame:
     """Price of ``a`` in units of ``b`` at every stamp of the pair's rarer symbol.
 
