@@ -218,6 +218,18 @@ def test_lstm_gradient_matches_differences():
     assert np.allclose(slope, [(error(gates + d) - error(gates - d)) / 2e-6 for d in shifts], atol=1e-7)
 
 
+def test_lstm_sums_take_few_windows_at_once(monkeypatch):
+    rng = np.random.default_rng(3)
+    rows, gates, dense = rng.random((1234, 11)), lstm.first_gates() + rng.normal(0, 0.3, lstm.N_GATES), rng.normal(size=5)
+    h, steps = lstm.final_hidden(gates, rows[:, :-1])
+    out = np.column_stack([h, np.ones(len(h)), rows[:, -1]])
+    slope = lstm.gate_gradient(gates, steps, (out @ [*dense, -1.0])[:, None] * dense[:-1])
+    sizes, run = [], lstm.final_hidden
+    monkeypatch.setattr(lstm, "final_hidden", lambda g, w: sizes.append(len(w)) or run(g, w))
+    assert np.allclose(lstm.block_sums(rows.tobytes(), gates, dense), [*(out.T @ out).ravel(), *slope], rtol=1e-9)
+    assert sum(sizes) == 1234 and max(sizes) <= lstm.WINDOWS_AT_ONCE
+
+
 def test_var_keeps_nearly_collinear_designs():
     rng = np.random.default_rng(1)
     a = rng.random(400)
