@@ -12,8 +12,9 @@
 No bucket is expanded into all its pairs.  First every member of a bucket is
 compared with the bucket's smallest member, which joins large groups of near
 copies.  After that only pairs whose ends still lie in different components can
-change the result, and these are compared without a limit on their number: the
-members outside a bucket's largest component against all its other members.
+change the result, and these are compared without a limit on their number: in
+buckets of up to ``CROWD`` members, those outside the largest component against all
+others; in larger ones, by what sets them apart from the rest (``crowds``).
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotecast.llm.components import components
+from quotecast.llm.crowds import crowd_links
 from quotecast.llm.tables import id_list
 from quotecast.llm.wordhash import shingle_sets
 from quotecast.sources.tables import materialize, read_table
@@ -38,6 +40,8 @@ BAND_ROWS = 5
 HASHES = BANDS * BAND_ROWS
 BATCH = 40
 THRESHOLD_PERCENT = 75
+# Buckets with more members are searched by differences instead of pair by pair.
+CROWD = 16
 _HASH_BLOCK = 1 << 16
 
 _rng = np.random.default_rng(7)
@@ -174,14 +178,20 @@ def _buckets(classes: DataFrame, *more: str) -> DataFrame:
     return classes.select("rep", *more, F.explode(F.array(*keys)).alias("bucket"))
 
 
-def _left_over(classes: DataFrame, linked: DataFrame) -> DataFrame:
-    """Bucket pairs whose ends the links so far leave in different components."""
+def _mixed_buckets(classes: DataFrame, linked: DataFrame) -> DataFrame:
+    """Rows of buckets whose members the links so far leave in different components."""
     known = classes.select("rep", "n_shingles", "signature").join(
         linked.withColumnRenamed("node", "rep"), "rep", "left"
     ).withColumn("component", F.coalesce("component", "rep"))
     rows = _buckets(known, "n_shingles", "component")
-    mixed = rows.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    rows = materialize(rows.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
+    mixed = rows.groupBy("bucket").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("members")
+    )
+    return materialize(rows.join(mixed.where("lo != hi").select("bucket", "members"), "bucket"), "mixed-buckets")
+
+
+def _left_over(rows: DataFrame) -> DataFrame:
+    """Bucket pairs whose ends are in different components."""
     sizes = rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
     outside = rows.join(largest, "bucket").where("component != largest")
@@ -217,8 +227,11 @@ def near_duplicates(docs: DataFrame, miss_probability: float = 1e-4) -> DataFram
     stars = rows.join(leaders, "bucket").where("rep != leader").select(F.col("rep").alias("a"), F.col("leader").alias("b")).distinct()
     best = _likely(stars, classes, miss_probability).groupBy("a").agg(F.max_by("b", F.struct("matches", -F.col("b"))).alias("b"))
     links = _confirmed(best, docs)
-    rest = _confirmed(_likely(_left_over(classes, components(links)), classes, miss_probability), docs)
-    linked = components(links.unionByName(rest))
+    mixed = _mixed_buckets(classes, components(links))
+    stars, apart = crowd_links(mixed.where(F.col("members") > CROWD), docs, THRESHOLD_PERCENT)
+    pairs = _left_over(mixed.where(F.col("members") <= CROWD)).unionByName(apart).distinct()
+    rest = _confirmed(_likely(pairs, classes, miss_probability), docs)
+    linked = components(links.unionByName(stars).unionByName(rest))
     member = classes.join(linked, classes["rep"] == linked["node"], "left").select(
         "set_digest", F.coalesce("component", "rep").alias("component")
     )
